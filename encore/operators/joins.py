@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Marks ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The check runs a bounded count (it stops reading after ``max_rows + 1``
+    rows), so a lookup table that unexpectedly grows falls back to a shuffle
+    join instead of overwhelming executors.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

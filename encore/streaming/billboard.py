@@ -148,17 +148,27 @@ def start_count(spark: SparkSession, paths: BillboardPaths, trigger: dict, top_n
 
 
 def close_input(spark: SparkSession, paths: BillboardPaths) -> None:
-    """Marks the end of a bounded input: a row one day past the latest event closes every window."""
+    """Marks the end of a bounded input so that every window closes.
+
+    The marker is an event one day past the latest one. Its arrival maximum
+    is set past its own windows, so it counts nowhere, but it still moves the
+    count query's watermark (Spark pushes filters that do not involve event
+    time below the watermark, so the marker must pass those filters).
+    """
     if not _exists(spark, paths.maxima):
         return
-    maxima = spark.read.parquet(paths.maxima)
-    latest = maxima.agg(F.max("max_ts"), F.max("batch_id")).first()
+    latest = spark.read.parquet(paths.maxima).agg(F.max("max_ts"), F.max("batch_id")).first()
     if latest[0] is None:
         return
     marker_batch = int(latest[1]) + 1_000_000
-    spark.createDataFrame([(None, None, None, latest[0], None)], "offset bigint, id string, songname string, ts timestamp, prior timestamp").select(
-        "offset", "id", "songname", (F.col("ts") + F.expr("INTERVAL 1 DAY")).alias("ts"), "prior"
-    ).write.mode("overwrite").parquet(os.path.join(paths.stamped, f"batch_id={marker_batch}"))
+    marker = spark.createDataFrame([(latest[0],)], "latest timestamp").select(
+        F.lit(None).cast("bigint").alias("offset"),
+        F.lit(None).cast("string").alias("id"),
+        F.lit("").alias("songname"),
+        (F.col("latest") + F.expr("INTERVAL 1 DAY")).alias("ts"),
+        (F.col("latest") + F.expr("INTERVAL 2 DAYS")).alias("prior"),
+    )
+    marker.write.mode("overwrite").parquet(os.path.join(paths.stamped, f"batch_id={marker_batch}"))
 
 
 def run_bounded(spark: SparkSession, topic: Topic, paths: BillboardPaths, finish: bool = True, max_files_per_trigger=None) -> None:

@@ -13,6 +13,8 @@ Everything is a per-row higher-order expression: no shuffle, no Python.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,3 +122,22 @@ def write_training_lines(triples: DataFrame, rejects: DataFrame, path: str, reje
     triples.select("text", "spo_list").write.mode("overwrite").json(path)
     rejects.write.mode("overwrite").json(rejects_path)
     return triples.sparkSession.read.schema(f"text string, spo_list {SPO_TYPE}").json(path)
+
+
+def staged_resolution(docs: DataFrame, markers: list[str], path: str) -> DataFrame:
+    """Resolves documents once and stores the result.
+
+    Accepted and rejected documents are both read from the stored table.
+    Without it, Spark pushes the accept/reject filter below the projections
+    and re-derives the cut text inside every per-entity test.
+    """
+    resolve_documents(docs, markers).write.mode("overwrite").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def annotations_to_triples(docs: DataFrame, markers: list[str], out_root: str) -> DataFrame:
+    """Annotated documents to JSON-lines training data plus a rejects folder; returns the lines read back."""
+    staged = staged_resolution(docs, markers, os.path.join(out_root, "resolved"))
+    return write_training_lines(
+        relation_triples(staged), rejected_documents(staged), os.path.join(out_root, "triples"), os.path.join(out_root, "rejects")
+    )

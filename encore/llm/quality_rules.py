@@ -60,11 +60,13 @@ def repeated_words(words: Column) -> Column:
             let(let(pairs, repeated), covered)
         )
 
-    windows = F.transform(
-        F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)),
-    )
-    return let(windows, count)
+    def windows(w: Column) -> Column:
+        return F.transform(
+            F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))),
+            lambda first, i: F.xxhash64(first, F.get(w, i + 1), F.get(w, i + 2)),
+        )
+
+    return let(words, lambda w: let(windows(w), count))
 
 
 def with_text_counts(docs: DataFrame) -> DataFrame:
@@ -91,11 +93,13 @@ def _grams(words: Column) -> Column:
     def bucket(*parts: Column) -> Column:
         return F.pmod(F.hash(*parts), F.lit(BUCKETS))
 
-    pairs = F.transform(
-        F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
-        lambda w, i: bucket(w, F.get(words, i + 1)),
-    )
-    return F.concat(F.transform(words, lambda w: bucket(w)), pairs)
+    def grams(w: Column) -> Column:
+        pairs = F.transform(
+            F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))), lambda first, i: bucket(first, F.get(w, i + 1))
+        )
+        return F.concat(F.transform(w, lambda x: bucket(x)), pairs)
+
+    return let(words, grams)
 
 
 def ratio_model(docs: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ storage; a local session without it gets a private temporary folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -29,13 +30,15 @@ def local_session(app_name: str = "encore", cores: str = "*", shuffle_partitions
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; sets a private one only when none is configured."""
+    """The shared checkpoint folder; a session on this machine alone gets a private one where none is set."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="encore-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

@@ -3,8 +3,8 @@
 1. Each document's smallest shingle hashes go into a token table. Two similar
    documents must share a known number of them, so a document that shares too
    few with any other drops out, and with it nearly all of the corpus.
-2. The few left are grouped by the tokens they share and dealt into blocks of
-   bounded size.
+2. The few left are grouped by the rarest tokens they share and dealt into
+   blocks of bounded size.
 3. In each pair of blocks a T-occurrence search (DivideSkip) over an inverted
    index finds every document that reaches the overlap the similarity needs.
 """
@@ -36,7 +36,7 @@ def _least_overlap(n: int, percent: int) -> int:
 
 def _spare(n: int) -> int:
     """Tokens beyond the first that two prefixes must share; grows with the set, so larger prefixes filter harder."""
-    return n // 10
+    return n // 16
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,27 +157,24 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     prefixes = docs.mapInArrow(_prefixes(percent), "doc_id long, need int, tokens array<long>")
     postings = prefixes.select("doc_id", "need", F.explode("tokens").alias("token"))
-    shared = postings.groupBy("token").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = shared.where("first < last").select("token", "first")
+    shared = postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Any partner shares `need` of a document's tokens, so the rarest of them is not among its last `need - 1`.
+    rarest = F.slice(F.sort_array("shared"), F.lit(1), F.size("shared") - F.col("need") + 1)
     suspects = (
         postings.join(shared, "token")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("n"), F.min("need").alias("need"), F.collect_set("first").alias("firsts"))
-        .where("n >= need")
-        .select("doc_id", F.explode("firsts").alias("first"))
-    )
-    suspects = settled(suspects, root, "suspects")
-    leader = members.select(F.col("doc_id").alias("first"), F.col("leader").alias("b"))
-    ties = (
-        suspects.join(members.select("doc_id", F.col("leader").alias("a")), "doc_id")
-        .join(leader, "first")
-        .select("a", "b")
+        .agg(F.min("need").alias("need"), F.collect_list(F.struct("holders", "token")).alias("shared"))
+        .where(F.size("shared") >= F.col("need"))
+        .select("doc_id", F.explode(rarest["token"]).alias("token"))
+        .join(members.select("doc_id", "leader"), "doc_id")
+        .select("leader", "token")
         .distinct()
     )
+    suspects = settled(suspects, root, "suspects")
+    firsts = suspects.groupBy("token").agg(F.min("leader").alias("first"), F.count("*").alias("n")).where("n > 1")
+    ties = suspects.join(firsts, "token").select(F.col("leader").alias("a"), F.col("first").alias("b")).distinct()
     families = connected_components(ties).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
-    chosen = (
-        suspects.select("doc_id").distinct().join(members.where("doc_id = leader"), "doc_id").join(families, "doc_id")
-    )
+    chosen = families.join(members.where("doc_id = leader"), "doc_id")
     sizes = (
         chosen.groupBy("family")
         .agg(F.count("*").alias("n"), F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))

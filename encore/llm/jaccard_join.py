@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components, settled
-from encore.llm.shingles import shingle_sets
+from encore.llm.shingles import few_rows, shingle_sets
 from encore.session import run_dir
 from encore.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def _spare(n: int) -> int:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         n, first, second = [], [], []
         for own in shingle_sets(batch["text"]):
             n.append(len(own))
@@ -53,7 +53,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _prefixes(percent: int):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             need, parts = [], []
             for own in shingle_sets(batch["text"]):
                 n = len(own)
@@ -70,7 +70,7 @@ def _prefixes(percent: int):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         sets = pa.array([own.tobytes() for own in shingle_sets(batch["text"])], pa.binary())
         yield pa.record_batch({"doc_id": batch["doc_id"], "family": batch["family"], "blocks": batch["blocks"], "tokens": sets})
 

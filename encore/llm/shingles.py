@@ -9,7 +9,8 @@ import pyarrow as pa
 
 WORDS_PER_SHINGLE = 5
 # Text bytes hashed at once; a longer document is hashed alone.
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 19
+ROWS_AT_ONCE = 1000
 _STEP = 0x9E3779B97F4A7C15
 
 _letters = np.random.Generator(np.random.PCG64(20240430)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -70,6 +71,13 @@ def _hash_joined(text: np.ndarray, starts: np.ndarray, k: int) -> list[np.ndarra
     return out
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough that their shingles take little memory."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(k, ROWS_AT_ONCE)
+
+
 def shingle_sets(texts: pa.Array, k: int = WORDS_PER_SHINGLE) -> Iterator[np.ndarray]:
     """For each text, the ascending distinct 64-bit hashes of its runs of ``k`` words.
 

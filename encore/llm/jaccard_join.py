@@ -183,7 +183,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     chosen = settled(chosen.join(sizes, "family").select("doc_id", "family", "blocks"), root, "chosen")
 
-    sets = docs.join(chosen, "doc_id").mapInArrow(_sets, "doc_id long, family long, blocks int, tokens binary")
+    # Always a merge join: the list has no bound that would allow a broadcast, however short it may be.
+    sets = docs.join(chosen.hint("merge"), "doc_id").mapInArrow(_sets, "doc_id long, family long, blocks int, tokens binary")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     # With several blocks, each pair of different ones also covers the links inside both.
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(

@@ -23,7 +23,7 @@ UNKNOWN = "und"
 TRAINING_DOCUMENTS = 150
 # Longer words are read in pieces of this many bytes.
 PIECE_BYTES = 16
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 STATES = 16
 
 

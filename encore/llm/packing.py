@@ -26,7 +26,7 @@ from encore.sources.tables import read_table
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 # Pieces of one length are numbered in groups of about this many.
 PIECES_PER_GROUP = 1 << 20
 # The words a byte-level tokenizer merges within.
@@ -42,7 +42,8 @@ class WordCache(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Texts with special tokens, or with characters that only one side takes for white space, are encoded whole.
+        self.unlike = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + list("\x1c\x1d\x1e\x1f\x85")
         self.words = regex.compile(BYTE_LEVEL_WORDS)
 
     def _whole(self, text: str) -> bytes:
@@ -56,7 +57,7 @@ class WordCache(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
-        if any(s in text for s in self.special) or regex.search(r"[\x1c-\x1f\x85]", text):
+        if any(s in text for s in self.unlike):
             return self._whole(text)
         return b"".join(map(self.__getitem__, self.words.findall(text)))
 

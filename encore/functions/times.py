@@ -27,9 +27,14 @@ def format_event_time(ts: Column) -> Column:
 
 
 def epoch_millis_text(millis: Column) -> Column:
-    """Epoch milliseconds to 'yyyy-MM-dd HH:mm:ss'; out-of-range values give NULL."""
+    """Epoch milliseconds to 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session's zone.
+
+    Years outside 1 to 9999 have no such text and give NULL.
+    """
     in_range = millis.between(-62135596800000, MAX_EPOCH_MILLIS)
-    return F.when(in_range, format_event_time(F.timestamp_millis(F.when(in_range, millis))))
+    seconds = F.floor(F.when(in_range, millis) / 1000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return utc.cast("string")
 
 
 def lenient_datetime_text(text: Column) -> Column:

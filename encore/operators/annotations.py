@@ -18,8 +18,12 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.sinks.tables import overwrite_table
+
 SPO_TYPE = "array<struct<predicate:string,object_type:string,subject_type:string,object:string,subject:string>>"
 
+OUT_OF_RANGE = "span_out_of_range"
+
 
 def _without_last_two(text: Column) -> Column:
     n = F.length(text)
@@ -51,7 +55,8 @@ def resolve_documents(docs: DataFrame, markers: list[str]) -> DataFrame:
     """Adds ``trimmed``, ``base``, resolved ``spans`` and a reject ``reason`` per document."""
     entities = F.coalesce(F.col("entities"), F.array().cast(docs.schema["entities"].dataType))
     staged = docs.withColumn("trimmed", trim_at_marker(F.col("text"), markers)).withColumn("_ents", _last_wins(entities))
-    overflow = F.exists(F.col("_ents"), lambda e: e["end_offset"] > F.length(F.col("trimmed")))
+    # An entity that a later one with its id replaces still counts here.
+    overflow = F.exists(entities, lambda e: e["end_offset"] > F.length(F.col("trimmed")))
     staged = staged.withColumn("base", F.when(overflow, _without_last_two(F.col("text"))).otherwise(F.col("trimmed")))
     base = F.col("base")
 
@@ -79,15 +84,15 @@ def resolve_documents(docs: DataFrame, markers: list[str]) -> DataFrame:
         lambda r: F.exists(F.col("_ents"), lambda e: e["id"] == r["from_id"])
         & F.exists(F.col("_ents"), lambda e: e["id"] == r["to_id"]),
     )
-    reason = F.when(~F.forall(F.col("_ents"), in_range), F.lit("span_out_of_range")).when(
+    reason = F.when(~F.forall(F.col("_ents"), in_range), F.lit(OUT_OF_RANGE)).when(
         ~ids_known, F.lit("missing_entity")
     )
     return staged.withColumn("_relations", relations).withColumn("reason", reason).drop("_ents")
 
 
 def entity_spans(resolved: DataFrame) -> DataFrame:
-    """One row per (accepted document, distinct entity id)."""
-    ok = resolved.filter(F.col("reason").isNull())
+    """One row per distinct entity id of every document whose spans all lie inside its base text."""
+    ok = resolved.filter(~F.col("reason").eqNullSafe(OUT_OF_RANGE))
     return ok.select("doc_id", "base", F.explode("spans").alias("s")).select(
         "doc_id", F.col("s.entity_id").alias("entity_id"), F.col("s.label").alias("label"), F.col("s.span").alias("span"), "base"
     )
@@ -117,6 +122,15 @@ def rejected_documents(resolved: DataFrame) -> DataFrame:
     return resolved.filter(F.col("reason").isNotNull()).select("doc_id", "text", "reason")
 
 
+def extract_entity_spans(docs: DataFrame, markers: list[str], out_root: str) -> DataFrame:
+    """Writes the entity spans, and the documents with a span out of range as rejects; returns the spans read back."""
+    staged = staged_resolution(docs, markers, os.path.join(out_root, "resolved"))
+    rejected_documents(staged).filter(F.col("reason") == OUT_OF_RANGE).write.mode("overwrite").parquet(
+        os.path.join(out_root, "rejects")
+    )
+    return overwrite_table(entity_spans(staged), os.path.join(out_root, "spans"))
+
+
 def write_training_lines(triples: DataFrame, rejects: DataFrame, path: str, rejects_path: str) -> DataFrame:
     """Writes one JSON object {text, spo_list} per line, and the rejects with their reason."""
     triples.select("text", "spo_list").write.mode("overwrite").json(path)

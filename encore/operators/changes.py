@@ -2,8 +2,8 @@
 
 A change message's value is a JSON envelope ``{before, after, source, op,
 ts_ms}``. The index keeps every after-image as a new document (updates append,
-deletes are ignored); ``latest_catalog`` instead keeps the newest image per
-song and applies deletes.
+deletes are ignored); ``latest_catalog_with_deletes`` instead keeps the newest image per
+song, deletes included.
 """
 
 from __future__ import annotations
@@ -52,13 +52,19 @@ def change_feed_quality_counts(changes: DataFrame) -> DataFrame:
 
 
 def latest_catalog_with_deletes(changes: DataFrame) -> DataFrame:
-    """Per song (msg_key), its parsed message with the greatest offset, deletes included.
+    """Per song, its parsed message with the greatest offset, deletes included.
 
+    The song is the message key or, without one, the id in the images.
     Envelopes are reduced with ``max_by`` per key, so each song's history
     collapses map-side before the shuffle.
     """
-    env = _envelope(changes).filter(F.col("_is_object") & F.col("msg_key").isNotNull())
-    latest = env.groupBy(F.col("msg_key").alias("source_id")).agg(
+    song = F.coalesce(
+        "msg_key",
+        F.get_json_object("after_json", "$.source_id"),
+        F.get_json_object("value", "$.before.source_id"),
+    )
+    env = _envelope(changes).filter("_is_object").withColumn("source_id", song).filter("source_id is not null")
+    latest = env.groupBy("source_id").agg(
         F.max("msg_offset").alias("last_offset"),
         F.max_by(F.struct("op", "after_json"), "msg_offset").alias("_last"),
     )
@@ -67,11 +73,6 @@ def latest_catalog_with_deletes(changes: DataFrame) -> DataFrame:
     )
 
 
-def latest_catalog(changes: DataFrame) -> DataFrame:
-    """Current catalog: the latest message per song decides, and op d removes the song."""
-    return latest_catalog_with_deletes(changes).filter(F.coalesce(F.col("op"), F.lit("")) != "d")
-
-
 def images_as_documents(images: DataFrame, id_col: str = "source_id") -> DataFrame:
     """Reads after-image JSON as raw song document fields (missing fields NULL)."""
     return images.select(

@@ -20,6 +20,7 @@ FIELD_SEPARATOR = "&"
 # Numeric payload fields in the order they are validated for the reject reason.
 VALIDATION_ORDER = ["mid", "uid", "optrate_type", "consume_type", "play_time", "dur_time", "session_id", "pkg_id"]
 INTEGER_TEXT = r"^-?\d+$"
+JSON_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
 PAYLOAD_SCHEMA = "struct<" + ",".join(f"`{n}`:string" for n in PLAY_TEXT_FIELDS + [n for n, _ in PLAY_NUMERIC_FIELDS]) + ">"
 
 
@@ -48,6 +49,12 @@ def typed_number(text: Column, sql_type: str) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(sql_type))
 
 
+def payload_number(text: Column, sql_type: str) -> Column:
+    """A whole JSON number in any notation (30, 30.0, 2e2), or quoted digits; else NULL."""
+    value = F.when(text.rlike(JSON_NUMBER), text.try_cast("decimal(38,6)"))
+    return F.when(value == F.floor(value), value.cast("decimal(38,0)").cast("string").try_cast(sql_type))
+
+
 def parse_play_payloads(typed: DataFrame) -> DataFrame:
     """Parses payloads into typed play fields with ``status`` and ``reason``.
 
@@ -59,7 +66,7 @@ def parse_play_payloads(typed: DataFrame) -> DataFrame:
     staged = typed.withColumn("_raw", raw).withColumn(
         "_is_object", F.json_object_keys(F.col("payload")).isNotNull()
     )
-    numbers = {name: typed_number(F.col("_raw")[name], t) for name, t in PLAY_NUMERIC_FIELDS}
+    numbers = {name: payload_number(F.col("_raw")[name], t) for name, t in PLAY_NUMERIC_FIELDS}
     reason = F.when(F.col("payload").isNull(), F.lit("no_payload")).when(~F.col("_is_object"), F.lit("bad_json"))
     for name in VALIDATION_ORDER:
         reason = reason.when(numbers[name].isNull(), F.lit(f"bad_number:{name}"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.address import infer_city, infer_province
-from encore.operators.joins import broadcast_if_small
+from encore.functions.times import event_day
 
 # Sentinel for machine-system times that are not an 8-character date.
 EPOCH_SENTINEL = "19700101000000"
@@ -25,8 +25,6 @@ DEVICE_PRODUCT_TYPE = 2
 REVENUE_SHARE = "联营"
 SOLD = "卖断"
 REVENUE_SHARE_PACKAGE = "联营版"
-# Geography lookup rows above this count are joined without broadcasting.
-GEO_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def normalize_time(c):
@@ -116,8 +114,7 @@ def join_machine_device_location(spine: DataFrame, devices: DataFrame, loc: Data
 
 
 def _geo_level(geo: DataFrame, level: str, id_col: str, name_col: str) -> DataFrame:
-    names = geo.filter(F.col("level") == level).select(F.col("geo_id").alias(id_col), F.col("geo_name").alias(name_col))
-    return broadcast_if_small(names, GEO_BROADCAST_MAX_ROWS)
+    return geo.filter(F.col("level") == level).select(F.col("geo_id").alias(id_col), F.col("geo_name").alias(name_col))
 
 
 GEOGRAPHY_COLUMNS = [
@@ -268,3 +265,29 @@ def reconcile_machine_attributes(device: DataFrame, office_geo: DataFrame) -> Da
         F.coalesce(F.col("a.STS"), F.col("o.IS_ACTV")).alias("IS_ACTV"),
         F.coalesce(F.col("a.PAY_SW"), F.col("o.PAY_SW")).alias("PAY_SW"),
     )
+
+
+def kiosk_usage(plays: DataFrame, dev: DataFrame, admin: DataFrame, loc: DataFrame, report_date: str, n: int = 30) -> DataFrame:
+    """Per kiosk: whether it is registered, its plays, users, songs and active days from D-n to D, and its last play.
+
+    Unregistered kiosks appear once they have a play; kiosks without plays have zeros.
+    """
+    day = event_day(F.col("datetimes"))
+    last = F.lit(report_date).cast("date")
+    recent = day.between(F.date_sub(last, n), last)
+    used = plays.where("mid is not null").groupBy("mid").agg(
+        F.count_if(recent).alias("plays"),
+        F.count_distinct(F.when(recent, F.col("uid"))).alias("users"),
+        F.count_distinct(F.when(recent, F.col("songid"))).alias("songs"),
+        F.count_distinct(F.when(recent, day)).alias("active_days"),
+        F.max(F.when(day <= last, F.col("datetimes"))).alias("last_play"),
+    )
+    known = dev.select("mid").union(admin.select("mid")).where("mid is not null").distinct().withColumn("registered", F.lit(True))
+    tm = F.col("sale_tm")
+    sold = loc.select("mid", F.when(F.length(tm) == 14, tm).otherwise(normalize_time(tm)).alias("sale_tm"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("plays", "users", "songs", "active_days")]
+    return (
+        known.join(used, "mid", "full")
+        .join(sold, "mid", "left")
+        .select("mid", F.coalesce("registered", F.lit(False)).alias("registered"), *counts, "last_play", "sale_tm")
+    )

@@ -13,11 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.joins import broadcast_if_small
 
 DEFAULT_BUCKET_ROWS = 1 << 20
-# Bucket summaries are broadcast back only below this many buckets.
-MAX_BROADCAST_BUCKETS = 2_000_000
 
 
 def _bucketed(df: DataFrame, order_cols: list[str], bucket_rows: int) -> tuple[DataFrame, list[str]]:
@@ -43,7 +40,7 @@ def dense_sequence(
     counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*partition_cols).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = b.join(broadcast_if_small(offsets, MAX_BROADCAST_BUCKETS), keys, "inner")
+    joined = b.join(offsets, keys, "inner")
     within = Window.partitionBy(*keys).orderBy(order_cols[-1])
     return joined.withColumn(seq_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint")).drop(
         "_bucket", "_offset"
@@ -58,7 +55,7 @@ def running_max_before(
     maxima = b.groupBy(*keys).agg(F.max(value_col).alias("_bmax"))
     before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     prefix = maxima.select(*keys, F.max("_bmax").over(before).alias("_prior"))
-    joined = b.join(broadcast_if_small(prefix, MAX_BROADCAST_BUCKETS), keys, "inner")
+    joined = b.join(prefix, keys, "inner")
     within = Window.partitionBy(*keys).orderBy(order_cols[-1]).rowsBetween(Window.unboundedPreceding, -1)
     return joined.withColumn(out_col, F.greatest(F.col("_prior"), F.max(value_col).over(within))).drop(
         "_bucket", "_prior"

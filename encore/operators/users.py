@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.times import event_day
+
 USER_COLUMNS = [
     "UID", "REG_MID", "REG_CHNL", "REF_UID", "GDR", "BIRTHDAY", "MSISDN", "LOC_ID", "LOG_MDE", "REG_DT",
     "REG_TM", "USR_EXP", "SCORE", "user_level", "USR_TYPE", "IS_CERT", "IS_STDNT",
@@ -124,3 +126,23 @@ def active_user_export(users: DataFrame) -> DataFrame:
         F.col("REG_DT").alias("reg_dt"),
         "user_level",
     )
+
+
+RETURN_DAYS = (1, 7, 30)
+
+
+def login_retention(logins: DataFrame) -> DataFrame:
+    """Per day of first login: users, and how many came back 1, 7 and 30 days later.
+
+    A return day after the last login in the table is not known yet and gives NULL.
+    """
+    days = logins.select("uid", event_day(F.col("login_tm")).alias("day")).where("day is not null").distinct()
+    last_day = days.agg(F.max("day")).first()[0]
+    users = days.groupBy("uid").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+
+    def came_back(after: int) -> Column:
+        later = F.date_add("first_day", after)
+        known = F.max(later) <= F.lit(last_day)
+        return F.when(known, F.count_if(F.array_contains("days", later))).alias(f"back_{after}")
+
+    return users.groupBy("first_day").agg(F.count("*").alias("users"), *map(came_back, RETURN_DAYS))

@@ -15,18 +15,19 @@ def merge_latest_catalog(current: DataFrame | None, new_changes: DataFrame) -> D
     """Merges new change messages into a stored current catalog by song id.
 
     ``current`` holds (source_id, last_offset, op, after_json); the message
-    with the greatest offset per song wins and deletes remove the song.
+    with the greatest offset per song wins. Deletes stay in the stored table, so
+    that an older message read again does not bring a song back.
     """
     incoming = changes.latest_catalog_with_deletes(new_changes)
     merged = incoming if current is None else current.unionByName(incoming)
     best = merged.groupBy("source_id").agg(F.max_by(F.struct("last_offset", "op", "after_json"), "last_offset").alias("_b"))
-    return best.select("source_id", "_b.last_offset", "_b.op", "_b.after_json").filter(
-        F.coalesce(F.col("op"), F.lit("")) != "d"
-    )
+    return best.select("source_id", "_b.last_offset", "_b.op", "_b.after_json")
 
 
 def write_current_catalog(changes_df: DataFrame, path: str, current: DataFrame | None = None) -> DataFrame:
-    return overwrite_table(merge_latest_catalog(current, changes_df), path)
+    """Replaces the stored catalog at ``path`` and returns the songs that are not deleted."""
+    stored = overwrite_table(merge_latest_catalog(current, changes_df), path)
+    return stored.filter(~F.col("op").eqNullSafe("d"))
 
 
 def catalog_song_dimension(current_catalog: DataFrame) -> DataFrame:

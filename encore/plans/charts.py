@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import charts, features, songs
 from encore.plans.common import DEFAULT_REPORT_DATE, output_root, sub, tables
-from encore.sinks.tables import ServingTarget, overwrite_partitions, overwrite_table, publish_serving_table
+from encore.sinks.tables import ServingTarget, overwrite_table, publish_serving_table, replace_partition
 
 CHARTS = {
     "song_7": charts.song_chart_7d,
@@ -36,13 +36,13 @@ def write_song_features(
     dt_value = charts.chart_date(report_date)
     table = "song_features" if daily_by_name else "song_features_by_id"
     built = features.song_features(songs_dim, plays, report_date, daily_by_name).withColumn("dt", F.lit(dt_value))
-    written = overwrite_partitions(built, sub(out_root, table), ["dt"])
+    written = replace_partition(built, sub(out_root, table), "dt", dt_value)
     return written.filter(F.col("dt") == dt_value).drop("dt")
 
 
 def write_chart(chart: DataFrame, name: str, report_date, out_root: str, serving: ServingTarget | None) -> DataFrame:
     """Writes a chart to its dated table and replaces its serving table."""
-    written = overwrite_partitions(chart, sub(out_root, f"chart_{name}"), ["dates"])
+    written = replace_partition(chart, sub(out_root, f"chart_{name}"), "dates", charts.chart_date(report_date))
     todays = written.filter(F.col("dates") == charts.chart_date(report_date)).select(*chart.columns)
     target = serving or ServingTarget("path", sub(out_root, f"serving_chart_{name}"))
     return publish_serving_table(todays, target, bounded=True)

@@ -15,7 +15,7 @@ from encore.operators import logs
 from encore.operators.messages import play_message_key_value
 from encore.plans.charts import write_chart, write_song_dimension, write_song_features
 from encore.plans.common import DEFAULT_REPORT_DATE, output_root, sub, tables
-from encore.sinks.tables import overwrite_partitions, overwrite_table
+from encore.sinks.tables import overwrite_partitions, overwrite_table, replace_partition
 from encore.sinks.topic import publish
 from encore.sources.schemas import PLAY_FIELDS
 from encore.sources.topic import Topic, read_topic
@@ -29,19 +29,21 @@ def parse_lines(lines: DataFrame, out_root: str, name: str) -> DataFrame:
     return overwrite_table(parsed, sub(out_root, f"parsed_{name}"))
 
 
-def write_rejects(parsed: DataFrame, out_root: str) -> DataFrame:
+def write_rejects(parsed: DataFrame, out_root: str, day: str | None = None) -> DataFrame:
+    """Replaces the rejects of ``day``, or of every day that has some."""
     rejects = logs.play_log_rejects(parsed).withColumn("day", F.regexp_extract("log_file", r"/(\d{8})/", 1))
-    return overwrite_partitions(rejects, sub(out_root, "play_log_rejects"), ["day"])
+    path = sub(out_root, "play_log_rejects")
+    return replace_partition(rejects, path, "day", day) if day else overwrite_partitions(rejects, path, ["day"])
 
 
-def append_play_index(events: DataFrame, index_path: str) -> DataFrame:
+def append_play_index(events: DataFrame, index_path: str, day: str | None = None) -> DataFrame:
     """Adds events to the play index, partitioned by day.
 
     The day's partition is replaced, so rerunning a day or replaying a batch
     never stores an id twice.
     """
     with_day = events.withColumn("day", F.regexp_extract("id", r"^mu_(\d{8})_", 1))
-    return overwrite_partitions(with_day, index_path, ["day"])
+    return replace_partition(with_day, index_path, "day", day) if day else overwrite_partitions(with_day, index_path, ["day"])
 
 
 def publish_events(events: DataFrame, topic: Topic) -> None:
@@ -53,8 +55,8 @@ def publish_events(events: DataFrame, topic: Topic) -> None:
 def play_log_ingest(lines: DataFrame, day: str, out_root: str, topic: Topic) -> DataFrame:
     """One day's logs to typed, numbered play events; rejects are written, events published."""
     parsed = parse_lines(logs.lines_of_day(lines, day), out_root, day)
-    write_rejects(parsed, out_root)
-    index = append_play_index(logs.play_events(parsed, day), sub(out_root, "play_index"))
+    write_rejects(parsed, out_root, day)
+    index = append_play_index(logs.play_events(parsed, day), sub(out_root, "play_index"), day)
     events = index.filter(F.col("day") == day).select(*PLAY_FIELDS)
     publish_events(events, topic)
     return events
@@ -94,7 +96,7 @@ def run_assign_event_ids(spark: SparkSession, data_dir: str, day: str = DEFAULT_
 def run_play_log_rejects(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     root = output_root(spark, "play_log_rejects")
     parsed = parse_lines(logs.lines_of_day(_lines(spark, data_dir), day), root, day)
-    return write_rejects(parsed, root).filter(F.col("day") == day).drop("day")
+    return write_rejects(parsed, root, day).filter(F.col("day") == day).drop("day")
 
 
 def run_play_log_ingest(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import machines as m
-from encore.plans.common import output_root, sub, tables
+from encore.plans.common import DEFAULT_REPORT_DATE, output_root, sub, tables
 from encore.sinks.tables import ServingTarget, overwrite_table, publish_serving_table
 
 MACHINE_TABLES = ("mac_devices", "mac_locations", "mac_admin", "geo_names", "mac_stores", "store_info")
@@ -88,3 +88,8 @@ def run_reconcile_machine_attributes(spark: SparkSession, data_dir: str) -> Data
     spine = m.union_machine_spine(devices, admin)
     device = m.join_machine_device_location(spine, devices, loc)
     return m.reconcile_machine_attributes(device, m.join_machine_geography(spine, admin, geo))
+
+
+def run_kiosk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    plays, dev, admin, loc = tables(spark, data_dir, "plays", "mac_devices", "mac_admin", "mac_locations")
+    return m.kiosk_usage(plays, dev, admin, loc, DEFAULT_REPORT_DATE)

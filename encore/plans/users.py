@@ -71,3 +71,7 @@ def run_serving_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     target = ServingTarget("path", sub(root, "serving_active_users"))
     publish_serving_table(export, target)
     return publish_serving_table(export, target)
+
+
+def run_login_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.login_retention(tables(spark, data_dir, "user_logins")[0])

@@ -7,6 +7,7 @@ cuts the lineage of the computation that produced them.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> D
     return read_back(df, path)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> DataFrame:
+    """Replaces the partition ``column=value`` whole, also when ``df`` has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(os.path.join(path, f"{column}={value}"))
+    return read_back(df, path)
+
+
 def read_back(df: DataFrame, path: str) -> DataFrame:
     """Reads a written table with the writer's schema (partition values keep their type)."""
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -19,6 +19,7 @@ def docs(spark):
         (5, "Ann#1", [e(1, 0, 3)], [(1, 9, "met")]),
         (6, "Ann Bob#1", [e(1, 0, 3), e(1, 4, 7)], [(1, 1, "is")]),
         (7, "Ann#1", [e(1, 0, 30)], []),
+        (8, "Ann NOTE Bob#1", [e(1, 0, 12), e(1, 0, 3)], []),
     ]
     return spark.createDataFrame(rows, ANNOTATED_DOC)
 
@@ -30,11 +31,12 @@ def test_triples(spark):
     assert triples[2] == ("Ann PS Bob ", [("met", "L2", "L1", "Bob", "Ann")])
     assert triples[3] == ("Ann NOTE Bob", [("met", "L2", "L1", "Bob", "Ann")])
     assert triples[4] == ("Ann", [])
+    assert triples[8] == ("Ann NOTE Bob", [])
     assert triples[6] == ("Ann Bob", [("is", "L1", "L1", "Bob", "Bob")])
     rejects = {r["doc_id"]: r["reason"] for r in ann.rejected_documents(resolved).collect()}
     assert rejects == {5: "missing_entity", 7: "span_out_of_range"}
     spans = {(r["doc_id"], r["entity_id"]): r["span"] for r in ann.entity_spans(resolved).collect()}
-    assert spans[(6, 1)] == "Bob" and (5, 1) not in spans
+    assert spans[(6, 1)] == "Bob" and spans[(5, 1)] == "Ann" and (7, 1) not in spans
 
 
 def test_training_lines_round_trip(spark, tmp_path):

@@ -87,17 +87,18 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _bucket(*parts: Column) -> Column:
+    return F.pmod(F.hash(*parts), F.lit(BUCKETS))
+
+
 def _grams(words: Column) -> Column:
     """Bucket of every word and of every pair of neighbouring words."""
 
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.hash(*parts), F.lit(BUCKETS))
-
     def grams(w: Column) -> Column:
         pairs = F.transform(
-            F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))), lambda first, i: bucket(first, F.get(w, i + 1))
+            F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))), lambda first, i: _bucket(first, F.get(w, i + 1))
         )
-        return F.concat(F.transform(w, lambda x: bucket(x)), pairs)
+        return F.concat(F.transform(w, lambda x: _bucket(x)), pairs)
 
     return let(words, grams)
 
@@ -126,8 +127,15 @@ def ratio_model(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def ratio_score(words: Column, ratios: Column) -> Column:
     """Mean log ratio over the n-grams of ``words``; 0 for none."""
-    total = F.aggregate(_grams(words), F.lit(0.0), lambda a, b: a + F.get(ratios, b))
-    return F.when(F.size(words) == 0, 0.0).otherwise(total / (2 * F.size(words) - 1))
+
+    def total(w: Column) -> Column:
+        def at(x: Column, i: Column) -> Column:
+            pair = F.when(i < F.size(w) - 1, F.get(ratios, _bucket(x, F.get(w, i + 1)))).otherwise(0.0)
+            return F.get(ratios, _bucket(x)) + pair
+
+        return F.aggregate(F.transform(w, at), F.lit(0.0), lambda a, b: a + b)
+
+    return F.when(F.size(words) == 0, 0.0).otherwise(let(words, total) / (2 * F.size(words) - 1))
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, below: float = TRUSTED_BELOW) -> DataFrame:
@@ -147,11 +155,10 @@ def score_quality(docs: DataFrame, trusted: DataFrame, below: float = TRUSTED_BE
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     known = texts.join(F.broadcast(trusted), "doc_id", "left_semi").withColumn("words", words_of(F.col("text")))
-    threshold = (
-        known.where(F.size("words") >= MIN_WORDS)
-        .agg(F.coalesce(F.percentile(ratio_score(F.col("words"), ratios), below), F.lit(float("-inf"))))
-        .first()[0]
-    )
+    reached = known.where(F.size("words") >= MIN_WORDS).select(ratio_score(F.col("words"), ratios).alias("ratio"))
+    # A score that some trusted document has, so that the lowest one passes where they are few.
+    threshold = reached.agg(F.expr(f"percentile_disc({below}) within group (order by ratio)")).first()[0]
+    threshold = float("-inf") if threshold is None else threshold
     return (
         with_text_counts(docs)
         .withColumn("base_failed", base_failed)

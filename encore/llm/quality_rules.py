@@ -113,16 +113,13 @@ def ratio_model(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("t"))), "doc_id", "left")
     grams = marked.select(F.coalesce("t", F.lit(0)).alias("t"), F.explode(_grams(words_of(F.col("text")))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("t").alias("t"))
-    total = counts.agg(F.collect_list(F.struct("bucket", "n", "t")).alias("c"), F.sum("n").alias("n"), F.sum("t").alias("t"))
-    share = F.transform(
-        "c",
-        lambda x: F.struct(
-            x["bucket"],
-            F.log((x["t"] + BUCKETS * x["n"] / F.col("n")) / (F.col("t") + BUCKETS)) - F.log(x["n"] / F.col("n")),
-        ),
-    )
-    ratios = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda b: F.coalesce(F.element_at("m", b), F.lit(0.0)))
-    return total.select(F.map_from_entries(share).alias("m")).select(ratios.alias("ratios"))
+    totals = counts.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
+    share = F.col("n") / F.col("all_n")
+    ratio = F.log((F.col("t") + BUCKETS * share) / (F.col("all_t") + BUCKETS)) - F.log(share)
+    buckets = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
+    # Both sides have at most one row per bucket, and the totals are one row.
+    each = buckets.join(counts, "bucket", "left").join(F.broadcast(totals)).select("bucket", F.coalesce(ratio, F.lit(0.0)).alias("ratio"))
+    return each.agg(F.sort_array(F.collect_list(F.struct("bucket", "ratio")))["ratio"].alias("ratios"))
 
 
 def ratio_score(words: Column, ratios: Column) -> Column:

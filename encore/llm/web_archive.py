@@ -44,14 +44,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """A response record, or a revisit record with the response headers alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Date: {CAPTURED}",
         *([f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~')}"] if url else []),
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
@@ -116,13 +116,15 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Archives every row of ``pages(page_id, url, html)`` under ``folder``; returns the list of files.
 
     Equal payloads are stored once, with the largest page_id. A null html is an
-    empty payload. A task that is run again writes new files, and only files of
+    empty payload. Rows without a page_id are responses, and so is every row that
+    repeats the largest page_id of its payload. A task that is run again writes new files, and only files of
     tasks that completed are listed.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = pages.where(F.octet_length("html") >= SAME_PAYLOAD_LEAST).select("page_id", F.sha1("html").alias("digest"))
+    pages = pages.withColumn("digest", F.when(F.octet_length("html") >= SAME_PAYLOAD_LEAST, F.sha1("html")))
+    digests = pages.where("page_id is not null and digest is not null").select("page_id", "digest")
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(kept, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    revisits = digests.distinct().join(kept, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
@@ -140,7 +142,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
             yield pa.record_batch({"path": [name], "records": [count]})
 
-    files = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    files = pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     return settled(files.mapInArrow(write, "path string, records long"), folder, "files")
 
 
@@ -152,7 +154,8 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
     """
 
     def page(urn: str | None) -> int | None:
-        return int(urn[len("<urn:page:") : -1]) if urn else None
+        number = (urn or "")[len("<urn:page:") : -1]
+        return int(number) if number else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_folder(folder)

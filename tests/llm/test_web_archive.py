@@ -33,3 +33,20 @@ def test_empty_table(spark):
     folder = run_dir(spark, "archive-test")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(pages, folder), folder).collect() == []
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    rows = [(5, "a"), (5, "a"), (9, "a"), (5, "b"), (None, "a"), (None, None), (7, "c"), (7, "c")]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string")
+    folder = run_dir(spark, "archive-test")
+    got = read_archives(write_archives(pages, folder), folder).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in got) == [
+        (0, 0, "response", 0),
+        (0, 1, "response", 0),
+        (5, 1, "response", 0),
+        (5, 1, "revisit", 9),
+        (5, 1, "revisit", 9),
+        (7, 1, "response", 0),
+        (7, 1, "response", 0),
+        (9, 1, "response", 0),
+    ]

@@ -53,9 +53,10 @@ def song_daily_stats(plays: DataFrame, report_date: str | dt.date, by_name: bool
 
     ``by_name=False`` groups by song id alone (one row per song).
     """
-    keys = [F.col("songid").alias("NBR")] + ([F.col("songname")] if by_name else [])
+    if not by_name:
+        return song_trailing_stats(plays, report_date, [DAY])
     day = plays_in_horizon(plays, report_date, 0).filter(F.col("songid").isNotNull())
-    return day.groupBy(*keys).agg(
+    return day.groupBy(F.col("songid").alias("NBR"), "songname").agg(
         F.lit(0).cast("int").alias("RCT_1_SUPP_CNT"),
         F.count(F.lit(1)).alias("RCT_1_OrderTimes"),
         F.count_distinct("uid").alias("RCT_1_UID_CNT"),
@@ -68,8 +69,14 @@ def _in_horizon(report_date: str | dt.date, n: int) -> Column:
     return F.col("day") >= F.lit(lo).cast("date")
 
 
-def _daily_counts(played: DataFrame) -> DataFrame:
-    return played.groupBy("songid", "day").agg(F.count(F.lit(1)).alias("cnt"))
+def _counts_and_peaks(played: DataFrame, horizons: list[tuple[str, int]], report_date) -> DataFrame:
+    """Per song and horizon: all plays (``plays_<label>``) and those of the busiest day."""
+    daily = played.groupBy("songid", "day").agg(F.count(F.lit(1)).alias("cnt"))
+    measures = []
+    for label, n in horizons:
+        cnt = F.when(_in_horizon(report_date, n), F.col("cnt"))
+        measures += [F.sum(cnt).alias(f"plays_{label}"), F.max(cnt).alias(f"MAX_{label}_DAYCOUNT")]
+    return daily.groupBy("songid").agg(*measures)
 
 
 def _distinct_by_horizon(played: DataFrame, value: str, horizons: list[tuple[str, int]], report_date) -> DataFrame:
@@ -79,48 +86,46 @@ def _distinct_by_horizon(played: DataFrame, value: str, horizons: list[tuple[str
     )
 
 
+DAY = ("1", 0)
 HORIZONS = [("7", 7), ("30", 30)]
 
 
-def song_trailing_stats(plays: DataFrame, report_date: str | dt.date, horizons=HORIZONS) -> DataFrame:
-    """Per song id: plays, distinct users and distinct orders per horizon.
+def song_horizon_stats(plays: DataFrame, report_date: str | dt.date, horizons=HORIZONS) -> DataFrame:
+    """Per song id: plays, distinct users, distinct orders and the daily peak per horizon.
 
     One row per song with a play in the widest horizon; a horizon without
-    plays gives NULL for all four of its measures.
+    plays gives NULL for all of its measures. The plays are read three times,
+    whatever the number of horizons.
     """
     widest = max(n for _, n in horizons)
     played = plays_in_horizon(plays, report_date, widest).filter(F.col("songid").isNotNull())
-    counts = _daily_counts(played).groupBy("songid").agg(
-        *[F.sum(F.when(_in_horizon(report_date, n), F.col("cnt"))).alias(f"p{label}") for label, n in horizons]
-    )
+    counts = _counts_and_peaks(played, horizons, report_date)
     users = _distinct_by_horizon(played, "uid", horizons, report_date)
     orders = _distinct_by_horizon(played, "order_id", horizons, report_date)
     joined = counts.join(users, "songid", "left").join(orders, "songid", "left")
     cols = [F.col("songid").alias("NBR")]
     for label, _ in horizons:
-        played_here = F.col(f"p{label}").isNotNull()
+        played_here = F.col(f"plays_{label}").isNotNull()
         cols += [
             F.when(played_here, F.lit(0)).cast("int").alias(f"RCT_{label}_SUPP_CNT"),
-            F.col(f"p{label}").cast("bigint").alias(f"RCT_{label}_OrderTimes"),
+            F.col(f"plays_{label}").cast("bigint").alias(f"RCT_{label}_OrderTimes"),
             F.when(played_here, F.coalesce(F.col(f"{label}_uid"), F.lit(0))).cast("bigint").alias(f"RCT_{label}_UID_CNT"),
             F.when(played_here, F.coalesce(F.col(f"{label}_order_id"), F.lit(0))).cast("bigint").alias(f"RCT_{label}_ORDR_CNT"),
         ]
-    return joined.select(*cols)
+    return joined.select(*cols, *[f"MAX_{label}_DAYCOUNT" for label, _ in horizons])
+
+
+def song_trailing_stats(plays: DataFrame, report_date: str | dt.date, horizons=HORIZONS) -> DataFrame:
+    """Per song id: plays, distinct users and distinct orders per horizon."""
+    return song_horizon_stats(plays, report_date, horizons).drop(*[f"MAX_{label}_DAYCOUNT" for label, _ in horizons])
 
 
 def song_peak_daily_plays(plays: DataFrame, report_date: str | dt.date, horizons=HORIZONS) -> DataFrame:
     """Per song id: the largest single-day play count within each horizon."""
     widest = max(n for _, n in horizons)
     played = plays_in_horizon(plays, report_date, widest).filter(F.col("songid").isNotNull())
-    return _daily_counts(played).groupBy(F.col("songid").alias("NBR")).agg(
-        *[F.max(F.when(_in_horizon(report_date, n), F.col("cnt"))).cast("bigint").alias(f"MAX_{label}_DAYCOUNT") for label, n in horizons]
-    )
-
-
-def song_horizon_stats(plays: DataFrame, report_date: str | dt.date, horizons=HORIZONS) -> DataFrame:
-    """Trailing measures and daily peaks of every horizon, one row per song id."""
-    return song_trailing_stats(plays, report_date, horizons).join(
-        song_peak_daily_plays(plays, report_date, horizons), "NBR", "left"
+    return _counts_and_peaks(played, horizons, report_date).select(
+        F.col("songid").alias("NBR"), *[f"MAX_{label}_DAYCOUNT" for label, _ in horizons]
     )
 
 
@@ -139,21 +144,23 @@ FEATURE_MEASURES = [
 FEATURE_COLUMNS = [name for name, _ in FEATURE_CATALOG_COLUMNS] + FEATURE_MEASURES
 
 
-def join_song_stats(songs: DataFrame, daily: DataFrame, horizon_stats: DataFrame) -> DataFrame:
+def join_song_stats(songs: DataFrame, *stats: DataFrame) -> DataFrame:
     """Attaches play aggregates to every catalog song (left joins on NBR).
 
     Unplayed songs keep NULL measures; stats of song ids absent from the
     catalog vanish; a song with k daily (id, name) groups appears k times.
     """
-    catalog = songs.select(*[F.col(src).alias(dst) for dst, src in FEATURE_CATALOG_COLUMNS])
-    daily = daily.drop("songname")
-    return catalog.join(daily, "NBR", "left").join(horizon_stats, "NBR", "left").select(*FEATURE_COLUMNS)
+    joined = songs.select(*[F.col(src).alias(dst) for dst, src in FEATURE_CATALOG_COLUMNS])
+    for measures in stats:
+        joined = joined.join(measures.drop("songname"), "NBR", "left")
+    return joined.select(*FEATURE_COLUMNS)
 
 
 def song_features(songs: DataFrame, plays: DataFrame, report_date: str | dt.date, daily_by_name: bool = True) -> DataFrame:
     """The 26-column feature table for D over the song dimension ``songs``."""
-    daily = song_daily_stats(plays, report_date, by_name=daily_by_name)
-    return join_song_stats(songs, daily, song_horizon_stats(plays, report_date))
+    if not daily_by_name:
+        return join_song_stats(songs, song_horizon_stats(plays, report_date, [DAY, *HORIZONS]))
+    return join_song_stats(songs, song_daily_stats(plays, report_date), song_horizon_stats(plays, report_date))
 
 
 def song_reach_approx(plays: DataFrame, report_date: str | dt.date, n: int = 30, lg_config_k: int = 14) -> DataFrame:

@@ -5,7 +5,8 @@
    maximum from earlier batches plus an ordered, bucketed scan inside the
    batch). Batches are written once to ``stamped/batch_id=<n>``; a replayed
    batch finds its folder complete and writes nothing, so the next query
-   never sees a batch twice.
+   never sees a batch twice. Messages that cannot be decoded go to ``rejects``,
+   and ``maxima`` keeps each batch's number of late events.
 2. ``count``: reads the stamped folder as a stream, applies the 1-minute
    event-time watermark, drops (event, window) pairs whose window had closed
    when the event arrived, and counts plays per (5-minute window sliding by
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from encore.operators import billboard as bb
 from encore.operators.messages import decode_play_messages
 from encore.sources.topic import Topic, stream_topic
+from encore.streaming.sinks import replace_batch
 
 STAMPED_SCHEMA = "offset bigint, id string, songname string, ts timestamp, prior timestamp, batch_id bigint"
 
@@ -69,15 +71,14 @@ def stamp_batch(paths: BillboardPaths):
         target = os.path.join(paths.stamped, f"batch_id={batch_id}")
         carried = _carried_max(spark, paths.maxima, batch_id)
         if not _exists(spark, os.path.join(target, "_SUCCESS")):
-            events, _ = decode_play_messages(batch, keep=["offset"])
+            events, rejects = decode_play_messages(batch, keep=["offset"])
+            replace_batch(rejects, paths.rejects, batch_id)
             stamped = bb.stamp_arrivals(events, "offset", carried).select("offset", "id", "songname", "ts", "prior")
             stamped.write.mode("overwrite").parquet(target)
-        written = spark.read.schema("ts timestamp").parquet(target)
-        batch_max = written.agg(F.max("ts")).first()[0]
+        written = spark.read.schema("ts timestamp, prior timestamp").parquet(target)
+        batch_max, late = written.agg(F.max("ts"), F.count_if(bb.late_flag())).first()
         best = max([t for t in (carried, batch_max) if t is not None], default=None)
-        spark.createDataFrame([(best,)], "max_ts timestamp").write.mode("overwrite").parquet(
-            os.path.join(paths.maxima, f"batch_id={batch_id}")
-        )
+        replace_batch(spark.createDataFrame([(best, late)], "max_ts timestamp, late_events bigint"), paths.maxima, batch_id)
 
     return run
 
@@ -209,5 +210,11 @@ def read_window_counts(spark: SparkSession, paths: BillboardPaths) -> DataFrame:
     ).drop("batch_id")
 
 
-def read_stamped(spark: SparkSession, paths: BillboardPaths) -> DataFrame:
-    return spark.read.schema(STAMPED_SCHEMA).parquet(paths.stamped).filter(F.col("offset").isNotNull())
+def read_late_events(spark: SparkSession, paths: BillboardPaths) -> DataFrame:
+    """Per batch, how many events were older than the watermark when they arrived."""
+    return spark.read.schema("batch_id bigint, late_events bigint").parquet(paths.maxima)
+
+
+def read_rejects(spark: SparkSession, paths: BillboardPaths) -> DataFrame:
+    """Messages that were no JSON object, with their reason."""
+    return spark.read.schema("offset bigint, value string, reason string, batch_id bigint").parquet(paths.rejects)

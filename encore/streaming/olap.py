@@ -11,9 +11,13 @@ from encore.sources.topic import Topic, stream_topic
 from encore.streaming.sinks import append_batch_jdbc, replace_batch
 
 
-def olap_batch(table_path: str | None, jdbc: dict | None):
+def olap_batch(table_path: str | None, jdbc: dict | None, rejects_path: str | None = None):
+    """foreachBatch function; messages that cannot be decoded go to ``rejects_path`` if it is given."""
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        events, _ = decode_play_messages(batch)
+        events, rejects = decode_play_messages(batch)
+        if rejects_path:
+            replace_batch(rejects, rejects_path, batch_id)
         events = events.select(*PLAY_FIELDS)
         if jdbc:
             append_batch_jdbc(events, jdbc["url"], jdbc["table"], batch_id, jdbc.get("properties"))
@@ -25,11 +29,11 @@ def olap_batch(table_path: str | None, jdbc: dict | None):
 
 def start_olap_append(
     spark: SparkSession, topic: Topic, checkpoint: str, table_path: str | None = None, jdbc: dict | None = None,
-    trigger: dict | None = None,
+    trigger: dict | None = None, rejects_path: str | None = None,
 ):
     return (
         stream_topic(spark, topic)
-        .writeStream.foreachBatch(olap_batch(table_path, jdbc))
+        .writeStream.foreachBatch(olap_batch(table_path, jdbc, rejects_path))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "60 seconds"}))
         .start()

@@ -7,7 +7,14 @@ from encore.operators.messages import play_message_key_value
 from encore.sinks.topic import publish
 from encore.sources.schemas import PLAY_EVENT
 from encore.sources.topic import Topic
-from encore.streaming.billboard import BillboardPaths, read_board, read_window_counts, run_bounded
+from encore.streaming.billboard import (
+    BillboardPaths,
+    read_board,
+    read_late_events,
+    read_rejects,
+    read_window_counts,
+    run_bounded,
+)
 
 
 def plays_df(spark, rows):
@@ -26,8 +33,12 @@ def test_replay_in_batches(spark, tmp_path):
     for rows in batches:
         msgs = play_message_key_value(plays_df(spark, rows).withColumn("offset", F.substring("id", 2, 3).cast("bigint")), keep=["offset"])
         publish(msgs.coalesce(1), topic)
+    # A message cut short, made up for this test.
+    publish(spark.createDataFrame([(7, None, '{"id":')], "offset long, key string, value string").coalesce(1), topic)
     paths = BillboardPaths(str(tmp_path / "board"))
     run_bounded(spark, topic, paths, finish=True, max_files_per_trigger=1)
+    assert [(r["offset"], r["reason"]) for r in read_rejects(spark, paths).collect()] == [(7, "not_a_json_object")]
+    assert sorted(r["late_events"] for r in read_late_events(spark, paths).collect()) == [0, 0, 0, 2]
     board = sorted(tuple(r) for r in read_board(spark, paths).collect())
     assert board == [(1, "c", 1, "2022-04-01 13:21:00"), (2, "c", 1, "2022-04-01 13:19:00"), (3, "c", 1, "2022-04-01 13:18:00")]
     counts = {(r["endTime"], r["songname"]): r["clickTime"] for r in read_window_counts(spark, paths).collect()}

@@ -34,3 +34,14 @@ def test_no_python_udf(spark, sf0001, capsys, module, name):
     df = getattr(importlib.import_module(f"encore.plans.{module}"), name)(spark, sf0001)
     text = plan_text(df, capsys)
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_features_by_id_read_plays_three_times(spark, sf0001, capsys):
+    from encore.operators import features, songs
+    from encore.sources.tables import read_table
+
+    plays, docs = read_table(spark, sf0001, "plays"), read_table(spark, sf0001, "song_docs")
+    built = features.song_features(songs.song_dimension(docs), plays, DEFAULT_REPORT_DATE, daily_by_name=False)
+    text = plan_text(built, capsys)
+    assert text.count("ReadSchema: struct<songid") == 3
+    assert "Expand" not in text

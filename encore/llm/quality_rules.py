@@ -113,6 +113,8 @@ def ratio_model(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("t"))), "doc_id", "left")
     grams = marked.select(F.coalesce("t", F.lit(0)).alias("t"), F.explode(_grams(words_of(F.col("text")))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("t").alias("t"))
+    # Read twice below, so the n-grams are counted once and kept.
+    counts = settled(counts, run_dir(docs.sparkSession, "quality-rules"), "buckets")
     totals = counts.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
     share = F.col("n") / F.col("all_n")
     ratio = F.log((F.col("t") + BUCKETS * share) / (F.col("all_t") + BUCKETS)) - F.log(share)

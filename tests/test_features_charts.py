@@ -111,3 +111,14 @@ def test_reach_sketch_accuracy(spark, sf001):
         if r["exact"] < 100:
             assert r["listeners_approx"] == r["exact"]
         assert abs(r["listeners_approx"] - r["exact"]) <= 0.1 * max(r["exact"], 1)
+
+
+def test_daily_stats_by_id_equal_direct_counts(spark, sf001):
+    from encore.sources.tables import read_table
+
+    plays = read_table(spark, sf001, "plays")
+    got = features.song_daily_stats(plays, "2024-04-30", by_name=False)
+    direct = features.plays_in_horizon(plays, "2024-04-30", 0).filter("songid is not null").groupBy("songid").agg(
+        F.lit(0), F.count("*"), F.count_distinct("uid"), F.count_distinct("order_id")
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, direct.collect())) != []

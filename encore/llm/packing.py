@@ -9,6 +9,7 @@ finds its place by its length and its number among the pieces of that length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -32,6 +33,11 @@ PIECES_PER_GROUP = 1 << 20
 # The words a byte-level tokenizer merges within.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The same words for texts of Latin-1 characters, dashes and quotation marks, which the plain module splits twice as fast.
+LATIN_LETTERS, LATIN_NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
+LATIN_WORDS = rf" ?[{LATIN_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{LATIN_NUMBERS}]+| ?[^\s{LATIN_LETTERS}{LATIN_NUMBERS}]+|\s+(?!\S)|\s+"
+BEYOND_LATIN = r"[^\x00-\xff\u2010-\u2027]"
+
 
 class WordCache(dict):
     """Token ids of whole texts from a byte-level tokenizer, each word encoded once while it is remembered."""
@@ -45,6 +51,7 @@ class WordCache(dict):
         # Texts with special tokens, or with characters that only one side takes for white space, are encoded whole.
         self.unlike = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + list("\x1c\x1d\x1e\x1f\x85")
         self.words = regex.compile(BYTE_LEVEL_WORDS)
+        self.latin_words, self.beyond_latin = re.compile(LATIN_WORDS), re.compile(BEYOND_LATIN)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -59,7 +66,8 @@ class WordCache(dict):
         """Ids as little-endian unsigned 32-bit numbers."""
         if any(s in text for s in self.unlike):
             return self._whole(text)
-        return b"".join(map(self.__getitem__, self.words.findall(text)))
+        words = self.words if self.beyond_latin.search(text) else self.latin_words
+        return b"".join(map(self.__getitem__, words.findall(text)))
 
 
 def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:

@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from encore.llm import packing
 from encore.llm.packing import WordCache, pack_documents, plan_bins
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -71,3 +72,11 @@ def test_documents_fill_sequences_without_gaps(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE).collect() == []
+
+
+def test_latin_texts_split_alike():
+    pick = random.Random(2)
+    cache = packing.WordCache(packing.tokenizer_path("byte_bpe_50k.json"))
+    for _ in range(3000):
+        text = "".join(pick.choice("ab'sé²1 \n\t\xa0—’_.llre日\x85") for _ in range(pick.randint(0, 30)))
+        assert cache.encode(text) == cache._whole(text)

@@ -11,7 +11,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -75,11 +77,42 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"], "family": batch["family"], "blocks": batch["blocks"], "tokens": sets})
 
 
+def merge_skip(lists: list[list[int]], least: int) -> tuple[list[int], list[int]]:
+    """Values standing in at least ``least`` of the ascending ``lists``, and in how many.
+
+    A heap holds the next value of every list. Where the smallest stands in too
+    few lists, ``least - 1`` lists jump to the next value that could still do.
+    """
+    n, found, counts = len(lists), [], []
+    at = [0] * n
+    heap = [own[0] * n + k for k, own in enumerate(lists)]
+    heapify(heap)
+    while len(heap) >= least:
+        value, taken = heap[0] // n, []
+        while heap and heap[0] // n == value:
+            taken.append(heappop(heap) % n)
+        goal = value + 1
+        if len(taken) >= least:
+            found.append(value)
+            counts.append(len(taken))
+        else:
+            while heap and len(taken) < least - 1:
+                taken.append(heappop(heap) % n)
+            if not heap:
+                break
+            goal = heap[0] // n
+        for k in taken:
+            at[k] = bisect_left(lists[k], goal, at[k])
+            if at[k] < len(lists[k]):
+                heappush(heap, lists[k][at[k]] * n + k)
+    return found, counts
+
+
 def t_occurrence_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of a root it is linked with, over links of Jaccard >= percent / 100.
 
     For one query set the inverted lists of its tokens are divided: the short
-    ones are merged and counted, and only sets that could still reach the
+    ones are merged through a heap, and only sets that could still reach the
     required overlap are looked up in the long ones by binary search. Sets
     already in the first query's group need no query of their own, because any
     set outside that group is itself a query against all.
@@ -114,10 +147,11 @@ def t_occurrence_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         short = short[lengths[short] > 1]
         if not len(short):
             continue
-        count = np.bincount(np.concatenate([owner[heads[t] : ends[t]] for t in short]), minlength=len(sets))
-        near = np.flatnonzero(count >= max(1, least - n_long))
-        near = near[(near != x) & (sizes[near] * 100 >= len(own) * percent) & (len(own) * 100 >= sizes[near] * percent)]
-        count = count[near]
+        near, count = map(np.array, merge_skip([owner[heads[t] : ends[t]].tolist() for t in short], max(1, least - n_long)))
+        if not len(near):
+            continue
+        fits = (near != x) & (sizes[near] * 100 >= len(own) * percent) & (len(own) * 100 >= sizes[near] * percent)
+        near, count = near[fits], count[fits]
         for t in long if len(near) else ():
             hits = owner[heads[t] : ends[t]]
             at = np.minimum(np.searchsorted(hits, near), len(hits) - 1)

@@ -1,10 +1,11 @@
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 
 from encore.llm import jaccard_join
-from encore.llm.jaccard_join import drop_similar, similar_documents
+from encore.llm.jaccard_join import drop_similar, merge_skip, similar_documents
 from encore.llm.shingles import shingle_sets
 
 
@@ -57,6 +58,15 @@ def test_shingle_sets_are_whole_and_distinct():
         names[text] = (shingles(text), set(own.tolist()))
 
 
+def test_merge_skip_equals_counting():
+    pick = random.Random(4)
+    for _ in range(300):
+        lists = [sorted(pick.sample(range(30), pick.randint(1, 20))) for _ in range(pick.randint(1, 9))]
+        least = pick.randint(1, 10)
+        held = Counter(v for own in lists for v in own)
+        assert list(zip(*merge_skip(lists, least))) == sorted((v, n) for v, n in held.items() if n >= least)
+
+
 def test_groups_equal_brute_force(spark, monkeypatch):
     rows = made_up_documents()
     table = spark.createDataFrame([(i, t, 1, "z") for i, t in rows], "doc_id long, text string, need int, family string")

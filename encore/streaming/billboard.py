@@ -16,7 +16,9 @@
 Spark's own watermark moves only between micro-batches; the stamp gives the
 per-event rule exactly, whatever the batch sizes. Every output folder is
 keyed by batch id, so a restart from the checkpoints neither loses nor
-repeats a window.
+repeats a window. A batch reads only what the batch before it left, and the
+board is kept in two places written in turn, so the state a batch reads and
+the stored boards do not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -31,9 +33,10 @@ from pyspark.sql import functions as F
 from encore.operators import billboard as bb
 from encore.operators.messages import decode_play_messages
 from encore.sources.topic import Topic, stream_topic
-from encore.streaming.sinks import replace_batch
+from encore.streaming.sinks import batch_folder, replace_batch
 
 STAMPED_SCHEMA = "offset bigint, id string, songname string, ts timestamp, prior timestamp, batch_id bigint"
+BOARD_SCHEMA = "rankId int, songname string, clickTimes int, end_ms bigint, version bigint"
 
 
 @dataclass
@@ -56,11 +59,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _carried_max(spark: SparkSession, maxima_path: str, batch_id: int):
-    """Greatest event time of all batches before ``batch_id`` (None for the first)."""
-    if batch_id == 0 or not _exists(spark, maxima_path):
+    """Greatest event time of all batches before ``batch_id`` (None for the first), as the last of them stored it."""
+    if batch_id == 0:
         return None
-    row = spark.read.parquet(maxima_path).filter(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()
-    return row[0] if row else None
+    return spark.read.schema("max_ts timestamp").parquet(batch_folder(maxima_path, batch_id - 1)).first()[0]
 
 
 def stamp_batch(paths: BillboardPaths):
@@ -73,8 +75,11 @@ def stamp_batch(paths: BillboardPaths):
         if not _exists(spark, os.path.join(target, "_SUCCESS")):
             events, rejects = decode_play_messages(batch, keep=["offset"])
             replace_batch(rejects, paths.rejects, batch_id)
+            # Stamping goes over the events twice.
+            events = events.select("offset", "id", "songname", "datetimes").persist()
             stamped = bb.stamp_arrivals(events, "offset", carried).select("offset", "id", "songname", "ts", "prior")
             stamped.write.mode("overwrite").parquet(target)
+            events.unpersist()
         written = spark.read.schema("ts timestamp, prior timestamp").parquet(target)
         batch_max, late = written.agg(F.max("ts"), F.count_if(bb.late_flag())).first()
         best = max([t for t in (carried, batch_max) if t is not None], default=None)
@@ -99,24 +104,25 @@ def count_batch(paths: BillboardPaths, top_n: int):
         top = bb.window_top_n(counts, top_n)
         top.write.mode("overwrite").parquet(os.path.join(paths.window_top_n, f"batch_id={batch_id}"))
         top = spark.read.parquet(os.path.join(paths.window_top_n, f"batch_id={batch_id}"))
-        previous = latest_board(spark, paths, before=batch_id)
-        board = bb.merge_board(previous, top)
-        board.write.mode("overwrite").parquet(os.path.join(paths.board, f"version={batch_id}"))
+        before = _board_folder(paths, batch_id - 1)
+        previous = spark.read.schema(BOARD_SCHEMA).parquet(before).drop("version") if batch_id else None
+        board = bb.merge_board(previous, top).withColumn("version", F.lit(batch_id).cast("bigint"))
+        board.write.mode("overwrite").parquet(_board_folder(paths, batch_id))
 
     return run
 
 
-def latest_board(spark: SparkSession, paths: BillboardPaths, before: int | None = None) -> DataFrame | None:
-    """The newest stored board version (older than ``before`` if given)."""
+def _board_folder(paths: BillboardPaths, version: int) -> str:
+    return os.path.join(paths.board, f"turn={version % 2}")
+
+
+def latest_board(spark: SparkSession, paths: BillboardPaths) -> DataFrame | None:
+    """The newer of the stored boards."""
     if not _exists(spark, paths.board):
         return None
-    versions = spark.read.schema("rankId int, songname string, clickTimes int, end_ms bigint, version bigint").parquet(paths.board)
-    if before is not None:
-        versions = versions.filter(F.col("version") < before)
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return versions.filter(F.col("version") == newest).drop("version")
+    boards = spark.read.schema(BOARD_SCHEMA).parquet(paths.board).select("rankId", "songname", "clickTimes", "end_ms", "version")
+    newest = boards.agg(F.max("version")).first()[0]
+    return None if newest is None else boards.filter(F.col("version") == newest).drop("version")
 
 
 def start_stamp(spark: SparkSession, topic: Topic, paths: BillboardPaths, trigger: dict, max_files_per_trigger=None):

@@ -39,6 +39,7 @@ def test_replay_in_batches(spark, tmp_path):
     run_bounded(spark, topic, paths, finish=True, max_files_per_trigger=1)
     assert [(r["offset"], r["reason"]) for r in read_rejects(spark, paths).collect()] == [(7, "not_a_json_object")]
     assert sorted(r["late_events"] for r in read_late_events(spark, paths).collect()) == [0, 0, 0, 2]
+    assert len(list((tmp_path / "board" / "board").iterdir())) == 2
     board = sorted(tuple(r) for r in read_board(spark, paths).collect())
     assert board == [(1, "c", 1, "2022-04-01 13:21:00"), (2, "c", 1, "2022-04-01 13:19:00"), (3, "c", 1, "2022-04-01 13:18:00")]
     counts = {(r["endTime"], r["songname"]): r["clickTime"] for r in read_window_counts(spark, paths).collect()}

@@ -7,7 +7,11 @@ import pytest
 from encore.functions.times import epoch_millis_text
 from encore.operators.logs import payload_number
 from encore.plans.catalog_feed import write_current_catalog
+from encore.plans.streams import archive_topic
 from encore.sinks.tables import replace_partition
+from encore.sinks.topic import publish
+from encore.sources.topic import Topic
+from encore.streaming.archive import read_archive
 from pyspark.sql import functions as F
 
 
@@ -56,3 +60,14 @@ def test_event_time_text_is_utc_in_any_session_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == {"2024-03-10 07:00:00", "1969-12-31 23:59:59", None}
+
+
+def test_archive_keeps_every_message_or_its_reject(spark, tmp_path):
+    # Messages made up for this test; the last is cut short.
+    values = ['{"id":"a","datetimes":"2024-04-30 10:15:00"}', '{"id":"b"}', None, '{"id":']
+    topic = Topic("path", str(tmp_path / "topic"))
+    publish(spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], "offset long, key string, value string"), topic)
+    archived = read_archive(spark, archive_topic(spark, topic, str(tmp_path)))
+    assert sorted((r.id, r.date) for r in archived.collect()) == [("a", "20240430-10"), ("b", None)]
+    rejects = spark.read.parquet(str(tmp_path / "archive_rejects"))
+    assert [tuple(r) for r in rejects.collect()] == [(3, '{"id":', "not_a_json_object")]

@@ -1,17 +1,16 @@
 """Licence notices in whole texts, found through a positional index of rare licence words.
 
 Naming phrases ("mit license") are counted wherever their words stand together.
-Longer notices are found by template: the rarest licence words of a text, by
-their document frequency over the corpus, are looked up in the templates'
+Longer notices are found by template: every occurrence of a template's rarest
+words, by their document frequency over the corpus, is looked up in its
 postings, a template is a candidate where several of them lie at one relative
-position, and its mandatory phrase must then stand in the text. Everything is a
-DataFrame expression.
+position, and its mandatory phrase must then stand in the text. Each template
+has its own words, so notices in one text do not displace one another.
+Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +35,7 @@ TEMPLATES = [
     ("cc-by-sa", "licensed under cc by sa", "cc by sa"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
+# Words a template is looked up by.
 RAREST_WORDS = 8
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # One of these words stands in every naming phrase and every mandatory phrase.
@@ -46,10 +46,21 @@ def _lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _postings(spark: SparkSession) -> DataFrame:
-    """(word, template, place) for every word of every template; a fixed table of a few hundred rows."""
-    rows = [(w, t, i) for t, (_, notice, _) in enumerate(TEMPLATES) for i, w in enumerate(notice.split())]
-    return spark.createDataFrame(rows, "word string, template int, place int")
+def rarest_postings(frequency: dict[str, int]) -> list[tuple[str, int, int]]:
+    """(word, template, place) of the words each template is looked up by, given the documents each word occurs in.
+
+    The two rarest words of the mandatory phrase come first, so every text with
+    the phrase is a candidate; the others are the rarest of the whole notice.
+    """
+    rows = []
+    for t, (_, notice, phrase) in enumerate(TEMPLATES):
+
+        def by_rarity(text: str) -> list[str]:
+            return sorted(set(text.split()) & frequency.keys(), key=lambda w: (frequency[w], w))
+
+        chosen = list(dict.fromkeys(by_rarity(phrase)[:2] + by_rarity(notice)))[:RAREST_WORDS]
+        rows += [(w, t, i) for i, w in enumerate(notice.split()) if w in chosen]
+    return rows
 
 
 def _places(words: Column, phrase: str, label: str) -> Column:
@@ -77,30 +88,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     share of a template's rare words found in place. A null text is empty.
     """
     spark = docs.sparkSession
-    postings = _postings(spark)
-    text = F.coalesce("text", F.lit(""))
-    count = F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-    anchored = text.rlike("(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, ANCHORS)) + ")(?![a-z0-9])")
-    words = F.when(anchored, F.array_remove(F.split(_lower(text), BREAKS), "")).otherwise(F.array().cast("array<string>"))
-    counted = docs.select("doc_id", count.cast("long").alias("n_words"), words.alias("words"))
+    vocabulary = F.array(*map(F.lit, sorted({w for _, notice, _ in TEMPLATES for w in notice.split()})))
+    words = F.array_remove(F.split(_lower(F.coalesce("text", F.lit(""))), BREAKS), "")
+    counted = docs.select("doc_id", words.alias("words"))
+    counted = counted.select("doc_id", F.size("words").cast("long").alias("n_words"), "words", F.array_intersect("words", vocabulary).alias("known"))
+    anchored = F.arrays_overlap("known", F.array(*map(F.lit, ANCHORS)))
+    counted = counted.withColumn("words", F.when(anchored, F.col("words")).otherwise(F.array().cast("array<string>")))
     counted = counted.withColumn("named", _named(F.col("words"))).withColumn("row", F.monotonically_increasing_id())
     counted = settled(counted, run_dir(spark, "licences"), "words")
 
-    held = counted.where(F.size("words") > 0)
-    total = held.count()
-    places = held.select("row", F.posexplode("words").alias("at", "word"))
-    vocabulary = F.broadcast(postings.select("word").distinct())
-    places = places.join(vocabulary, "word")
-    frequency = places.groupBy("word").agg(F.count_distinct("row").alias("n"))
-    rare = frequency.select("word", F.log((F.lit(total) + 1) / F.col("n")).alias("idf"))
     # At most one row per template word.
-    found = places.groupBy("row", "word").agg(F.collect_list("at").alias("ats")).join(F.broadcast(rare), "word")
-    best = found.groupBy("row").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("idf", "word", "ats")), asc=False), 1, RAREST_WORDS).alias("best")
-    )
+    frequency = counted.select(F.explode("known").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
+    postings = spark.createDataFrame(rarest_postings({r["word"]: r["n"] for r in frequency}), "word string, template int, place int")
+    held = counted.where(F.size("words") > 0)
     aligned = (
-        best.select("row", F.explode("best").alias("b"))
-        .select("row", "b.word", F.explode("b.ats").alias("at"))
+        held.select("row", F.posexplode("words").alias("at", "word"))
         .join(F.broadcast(postings), "word")
         .groupBy("row", "template", (F.col("at") - F.col("place")).alias("start"))
         .agg(F.count_distinct("word").alias("n"))
@@ -121,7 +123,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     )
     base = F.array_distinct("named.label")
     every = F.array_union(base, F.coalesce("noticed", F.array().cast("array<string>")))
-    return counted.drop("words").join(noticed, "row", "left").select(
+    return counted.drop("words", "known").join(noticed, "row", "left").select(
         "doc_id",
         "n_words",
         F.size("named").cast("long").alias("n_base"),

@@ -1,6 +1,6 @@
 import re
 
-from encore.llm.licenses import NAMES, TEMPLATES, scan_licenses
+from encore.llm.licenses import NAMES, TEMPLATES, rarest_postings, scan_licenses
 
 
 def plain(text):
@@ -45,3 +45,24 @@ def test_scan(spark):
 
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_notices_in_one_text_keep_all_their_labels(spark):
+    notices = {label: notice for label, notice, _ in TEMPLATES}
+    together = [["mit", "bsd"], ["mit", "bsd", "isc", "apache", "gpl", "mpl"], list(notices)]
+    texts = [" and also ".join(notices[label] for label in labels) for labels in together]
+    # Rare words of other notices, scattered over a long text, with one whole notice.
+    texts.append(" ".join(f"{w} filler" for w in notices["unlicense"].split() + notices["bsd"].split()) + " " + notices["isc"])
+    # The mandatory phrase alone.
+    texts += [phrase for _, _, phrase in TEMPLATES]
+    together += [["isc"], *([label] for label, _, _ in TEMPLATES)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in scan_licenses(table).collect():
+        assert set(together[r.doc_id]) <= set(r.labels.split(",")), texts[r.doc_id]
+
+
+def test_rare_words_are_ranked_per_template():
+    frequency = {w: 10 for _, notice, _ in TEMPLATES for w in notice.split()} | {"software": 900, "obtaining": 1, "conditions": 2}
+    chosen = {(w, TEMPLATES[t][0]) for w, t, _ in rarest_postings(frequency)}
+    assert {("obtaining", "mit"), ("conditions", "bsd")} <= chosen and ("software", "mit") not in chosen
+    assert rarest_postings({}) == []

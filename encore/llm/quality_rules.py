@@ -9,6 +9,7 @@ score reaches what nearly all trusted documents reach.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -24,10 +25,10 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BUCKETS = 4096
-# Trusted documents the target multinomial is counted over, chosen by a hash of their id.
-TRUSTED_DOCUMENTS = 4000
 # Share of the trusted documents that may fall below the threshold.
 TRUSTED_BELOW = 0.002
+# Scores are counted in steps of this part of 1 before the exact threshold is looked for in one of them.
+SCORE_STEPS = 1024
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -106,11 +107,11 @@ def _grams(words: Column) -> Column:
 def ratio_model(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: per bucket the log ratio of its trusted and its corpus share.
 
-    ``trusted(doc_id)`` must be small enough to broadcast. Each bucket starts
-    with one count in the trusted multinomial, spread as in the corpus, so an
-    unseen bucket has no weight of its own.
+    ``trusted(doc_id)`` holds each id once. Each bucket starts with one count in
+    the trusted multinomial, spread as in the corpus, so an unseen bucket has no
+    weight of its own.
     """
-    marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("t"))), "doc_id", "left")
+    marked = docs.join(trusted.select("doc_id", F.lit(1).alias("t")), "doc_id", "left")
     grams = marked.select(F.coalesce("t", F.lit(0)).alias("t"), F.explode(_grams(words_of(F.col("text")))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("t").alias("t"))
     # Read twice below, so the n-grams are counted once and kept.
@@ -137,27 +138,46 @@ def ratio_score(words: Column, ratios: Column) -> Column:
     return F.when(F.size(words) == 0, 0.0).otherwise(let(words, total) / (2 * F.size(words) - 1))
 
 
+def lowest_passing(scores: DataFrame, below: float) -> float:
+    """The smallest ``ratio`` that at least the share ``below`` of all rows does not exceed; minus infinity for no rows.
+
+    Only counts per step, and the distinct scores of one step, leave the tasks.
+    """
+
+    def reach(counted: DataFrame, key: str, rank: int) -> tuple[float, int]:
+        """The key that holds the row of this rank, and the row's rank within it."""
+        for value, n in sorted(map(tuple, counted.groupBy(key).agg(F.count("*")).collect())):
+            if rank <= n:
+                return value, rank
+            rank -= n
+        raise ValueError(f"fewer than {rank} rows")
+
+    total = scores.count()
+    if not total:
+        return float("-inf")
+    stepped = scores.select("ratio", F.floor(F.col("ratio") * SCORE_STEPS).alias("step"))
+    step, rank = reach(stepped, "step", max(1, math.ceil(below * total)))
+    return reach(stepped.where(F.col("step") == step), "ratio", rank)[0]
+
+
 def score_quality(docs: DataFrame, trusted: DataFrame, below: float = TRUSTED_BELOW) -> DataFrame:
     """Adds the text counts, base_failed, ratio (double) and kept to every row of ``docs(doc_id, text)``.
 
-    ``trusted(doc_id)`` names documents known to be good; at most
-    ``TRUSTED_DOCUMENTS`` of them are used. Without any, only the fixed rules
-    decide. A null text is empty and fails.
+    ``trusted(doc_id)`` names documents known to be good; all of them are used.
+    Without any, only the fixed rules decide. A null text is empty and fails.
     """
     root = run_dir(docs.sparkSession, "quality-rules")
-    trusted = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    trusted = settled(trusted, root, "trusted")
+    trusted = settled(trusted.select("doc_id").distinct(), root, "trusted")
     texts = docs.select("doc_id", "text")
     # One number per bucket, whatever the corpus holds.
     ratios = F.lit(np.array(ratio_model(texts, trusted).first()["ratios"]))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    known = texts.join(F.broadcast(trusted), "doc_id", "left_semi").withColumn("words", words_of(F.col("text")))
+    known = texts.join(trusted, "doc_id", "left_semi").withColumn("words", words_of(F.col("text")))
     reached = known.where(F.size("words") >= MIN_WORDS).select(ratio_score(F.col("words"), ratios).alias("ratio"))
     # A score that some trusted document has, so that the lowest one passes where they are few.
-    threshold = reached.agg(F.expr(f"percentile_disc({below}) within group (order by ratio)")).first()[0]
-    threshold = float("-inf") if threshold is None else threshold
+    threshold = lowest_passing(settled(reached, root, "reached"), below)
     return (
         with_text_counts(docs)
         .withColumn("base_failed", base_failed)

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from encore.llm.quality_rules import keep_good_text, score_quality
+from encore.llm.quality_rules import keep_good_text, lowest_passing, score_quality
 
 
 def plain_counts(text):
@@ -48,3 +48,21 @@ def test_counts_and_verdicts(spark):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_quality(docs, docs.select("doc_id")).collect() == []
+
+
+def test_every_trusted_document_counts(spark):
+    # Where all documents are trusted, the two multinomials are the same and every ratio is 0.
+    docs = spark.range(4500).selectExpr("id as doc_id", "concat_ws(' ', id, id * 7, id % 50) as text")
+    ratios = [r.ratio for r in score_quality(docs, docs.select("doc_id")).select("ratio").collect()]
+    assert len(ratios) == 4500 and max(map(abs, ratios)) < 1e-9
+
+
+def test_threshold_is_an_exact_percentile(spark):
+    pick = random.Random(5)
+    for n in (1, 7, 3000):
+        values = [round(pick.gauss(-0.1, 0.2), 4) for _ in range(n)]
+        scores = spark.createDataFrame([(v,) for v in values], "ratio double")
+        for below in (0.0, 0.002, 0.5, 1.0):
+            exact = scores.selectExpr(f"percentile_disc({below}) within group (order by ratio)").first()[0]
+            assert lowest_passing(scores, below) == exact
+    assert lowest_passing(scores.limit(0), 0.5) == float("-inf")

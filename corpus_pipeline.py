@@ -37,8 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lays the tokenised documents out in sequences of at most 1024 tokens."""
-    return packing.pack_documents(docs, packing.tokenizer_path("byte_bpe_50k.json"))
+    """Lays the tokenised documents out in sequences of at most 1024 tokens, with the token ids of every piece."""
+    return packing.pack_documents(docs, packing.tokenizer_path("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

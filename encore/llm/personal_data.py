@@ -4,7 +4,8 @@ The fixed patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers. Around every digit and @ a semi-Markov conditional random field scores
 whole candidate spans by features of the span, and a dynamic programme over
 spans of bounded length chooses boundaries and kinds together. It is trained on
-the spans the patterns and long keys give in a bounded sample of the corpus.
+excerpts around the spans that the patterns and long keys give: a bounded number
+of distinct ones of each kind, chosen from all documents.
 Its spans are added where no pattern found anything.
 """
 
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.sources.tables import read_table
@@ -27,8 +28,12 @@ LABELS = [None, *KINDS, SECRET]
 # A span has at most this many parts, and the text around a trigger is read in stretches of at most STRETCH parts.
 SPAN_PARTS = 14
 STRETCH = 64
-TRAINING_DOCUMENTS = 3000
-TRAINING_STRETCHES = 700
+# Distinct excerpts the field is trained on: of each kind, and without any known span.
+EXCERPTS_PER_KIND = 80
+EXCERPTS_WITHOUT = 300
+# Characters of an excerpt on either side of its span, and of the longest span that is used.
+EXCERPT_CONTEXT = 40
+EXCERPT_SPAN = 4096
 Span = tuple[str, int, int]
 
 _local = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -193,8 +198,6 @@ class SpanField:
                 if spans:
                     own = {s: gold[at] for s in spans if (at := (parts[s[0]][0], parts[s[1] - 1][1])) in gold}
                     held.append((len(parts), spans, x, own))
-            if len(held) >= TRAINING_STRETCHES:
-                break
         step = np.zeros_like(self.weights)
         for _ in range(turns if held else 0):
             total = sum(self.gradient(*h) for h in held) / len(held) - 0.001 * self.weights
@@ -270,12 +273,48 @@ def redacted(text: str | None, spans: list[Span]) -> str | None:
     return "".join([*out, text[end:]])
 
 
-def train_span_field(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> SpanField:
-    """Fits a field to texts with a digit or @ among ``limit`` documents, chosen by a hash of their id."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    held = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").where(F.col("text").rlike("[0-9@]"))
+def excerpts(text: str) -> Iterator[tuple[str, str]]:
+    """(kind, excerpt) around every known span, and with an empty kind around every other word with a digit or @."""
+    known, words = known_spans(text), []
+    match = _trigger.search(text)
+    while match:
+        space = _space.search(text, match.end())
+        end = space.start() if space else len(text)
+        words.append(("", match.start(), end))
+        match = _trigger.search(text, end)
+    for kind, a, b in known + _apart(words, known):
+        if b - a <= EXCERPT_SPAN:
+            before, after = text[max(0, a - EXCERPT_CONTEXT) : a], text[b : b + EXCERPT_CONTEXT]
+            # Neighbouring words are whole, where there are any.
+            yield kind, (before.partition(" ")[2] or before) + text[a:b] + (after.rpartition(" ")[0] or after)
+
+
+def _lowest_excerpts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each kind the distinct excerpts with the lowest hashes, as many as training can use."""
+    held: dict[str, dict[str, str]] = {kind: {} for kind in ["", *KINDS, SECRET]}
+
+    def lowest(kind: str) -> dict[str, str]:
+        return dict(sorted(held[kind].items())[: EXCERPTS_PER_KIND if kind else EXCERPTS_WITHOUT])
+
+    for batch in batches:
+        for text in batch["text"]:
+            for kind, excerpt in excerpts(text):
+                held[kind][hashlib.blake2b(excerpt.encode("utf-8", "replace"), digest_size=8).hexdigest()] = excerpt
+                if len(held[kind]) > 8 * EXCERPTS_WITHOUT:
+                    held[kind] = lowest(kind)
+    rows = [(kind, *item) for kind in held for item in lowest(kind).items()]
+    yield pd.DataFrame(rows, columns=["kind", "hash", "excerpt"])
+
+
+def train_span_field(docs: DataFrame) -> SpanField:
+    """Fits a field to distinct excerpts of each kind, chosen by their hash from all documents."""
+    texts = docs.select("text").where(F.col("text").rlike("[0-9@]"))
+    found = texts.mapInPandas(_lowest_excerpts, "kind string, hash string, excerpt string").distinct()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("hash"))
+    most = F.when(F.col("kind") == "", EXCERPTS_WITHOUT).otherwise(EXCERPTS_PER_KIND)
+    chosen = found.withColumn("place", place).where(F.col("place") <= most)
     field = SpanField()
-    field.fit([r.text for r in held.orderBy(F.length("text"), "doc_id").limit(TRAINING_STRETCHES).collect()])
+    field.fit([r.excerpt for r in sorted(chosen.collect(), key=lambda r: (r.kind, r.place))])
     return field
 
 

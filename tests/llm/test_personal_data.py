@@ -90,3 +90,15 @@ def test_columns_and_odd_rows(spark):
 def test_empty_table(spark):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert redact(table, train_span_field(table)).collect() == []
+
+
+def test_copies_of_a_short_text_do_not_hide_rarer_kinds(spark):
+    pick = random.Random(6)
+    # Invented keys in longer texts, among many copies of one short text and short texts with other numbers.
+    keys = ["".join(pick.choices("0123456789abcdef", k=40)) for _ in range(60)]
+    texts = ["call 5"] * 900 + [f"row {i}" for i in range(900)]
+    texts += [f"{'some filler words ' * 30} token = {key} and more" for key in keys[:40]]
+    field = train_span_field(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for key in keys[40:]:
+        assert find_spans(f"the token = {key} is mine", field) == ([], [("secret", 12, 52)])
+    assert find_spans("call 5 or row 17", field) == ([], [])

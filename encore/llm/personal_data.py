@@ -25,7 +25,7 @@ from encore.sources.tables import read_table
 KINDS = ["email", "ip", "card", "phone"]
 SECRET = "secret"
 LABELS = [None, *KINDS, SECRET]
-# A span has at most this many parts, and the text around a trigger is read in stretches of at most STRETCH parts.
+# A span has at most this many parts. Candidates are scored for STRETCH first parts at a time, and training reads that many parts at once.
 SPAN_PARTS = 14
 STRETCH = 64
 # Distinct excerpts the field is trained on: of each kind, and without any known span.
@@ -79,11 +79,10 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
+def runs(text: str) -> Iterator[list[tuple[int, int]]]:
     """Parts (start, end) of each run of neighbouring words that hold a digit or an @.
 
-    Parts are runs of letters and digits, and single other characters; a longer
-    run is given in stretches of ``STRETCH`` parts.
+    Parts are runs of letters and digits, and single other characters.
     """
     begin = stop = None
     match = _trigger.search(text)
@@ -97,22 +96,15 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
             stop = end
         else:
             if stop is not None:
-                yield from _in_parts(text, begin, stop)
+                yield _in_parts(text, begin, stop)
             begin, stop = start, end
         match = _trigger.search(text, end)
     if stop is not None:
-        yield from _in_parts(text, begin, stop)
+        yield _in_parts(text, begin, stop)
 
 
-def _in_parts(text: str, begin: int, end: int) -> Iterator[list[tuple[int, int]]]:
-    held: list[tuple[int, int]] = []
-    for m in _parts.finditer(text, begin, end):
-        held.append(m.span())
-        if len(held) == STRETCH:
-            yield held
-            held = []
-    if held:
-        yield held
+def _in_parts(text: str, begin: int, end: int) -> list[tuple[int, int]]:
+    return [m.span() for m in _parts.finditer(text, begin, end)]
 
 
 def span_features(span: str, before: str, after: str) -> list[float]:
@@ -153,10 +145,10 @@ class SpanField:
     def __init__(self):
         self.weights = np.zeros((len(LABELS) - 1, N_FEATURES))
 
-    def candidates(self, text: str, parts: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], np.ndarray]:
-        """(first part, part after the last) of every candidate span, and their features."""
+    def candidates(self, text: str, parts: list[tuple[int, int]], first: int = 0) -> tuple[list[tuple[int, int]], np.ndarray]:
+        """(first part, part after the last) of every candidate span that begins in the ``STRETCH`` parts from ``first``, and their features."""
         spans, features = [], []
-        for i, (start, _) in enumerate(parts):
+        for i, (start, _) in enumerate(parts[first : first + STRETCH], first):
             if not (text[start].isalnum() or text[start] in "+("):
                 continue
             for j in range(i + 1, min(i + SPAN_PARTS, len(parts)) + 1):
@@ -193,7 +185,7 @@ class SpanField:
         held = []
         for text in texts:
             gold = {(a, b): LABELS.index(kind) for kind, a, b in known_spans(text)}
-            for parts in stretches(text):
+            for parts in (run[k : k + STRETCH] for run in runs(text) for k in range(0, len(run), STRETCH)):
                 spans, x = self.candidates(text, parts)
                 if spans:
                     own = {s: gold[at] for s in spans if (at := (parts[s[0]][0], parts[s[1] - 1][1])) in gold}
@@ -205,30 +197,31 @@ class SpanField:
             self.weights += 0.8 * total / np.sqrt(step + 1e-6)
 
     def spans(self, text: str) -> list[Span]:
-        """The best segmentation of every stretch."""
+        """The best segmentation of every run."""
         found: list[Span] = []
-        for parts in stretches(text):
-            spans, x = self.candidates(text, parts)
-            if not spans:
-                continue
-            scores = x @ self.weights.T
-            kind, value = scores.argmax(axis=1), scores.max(axis=1)
-            best, back = [0.0] * (len(parts) + 1), [-1] * (len(parts) + 1)
-            by_end: dict[int, list[int]] = {}
-            for k in np.flatnonzero(value > 0):
-                by_end.setdefault(spans[k][1], []).append(k)
+        for parts in runs(text):
+            # Per end the spans that gain anything: first part, gain, kind.
+            by_end: dict[int, list[tuple[int, float, str]]] = {}
+            for first in range(0, len(parts), STRETCH):
+                spans, x = self.candidates(text, parts, first)
+                scores = x @ self.weights.T
+                for k in np.flatnonzero((scores > 0).any(axis=1)):
+                    kind = int(scores[k].argmax())
+                    by_end.setdefault(spans[k][1], []).append((spans[k][0], float(scores[k, kind]), LABELS[kind + 1]))
+            best: list[float] = [0.0] * (len(parts) + 1)
+            back: list[tuple[int, str] | None] = [None] * (len(parts) + 1)
             for j in range(1, len(parts) + 1):
                 best[j] = best[j - 1]
-                for k in by_end.get(j, ()):
-                    if best[spans[k][0]] + value[k] > best[j]:
-                        best[j], back[j] = best[spans[k][0]] + value[k], k
+                for i, gain, kind in by_end.get(j, ()):
+                    if best[i] + gain > best[j]:
+                        best[j], back[j] = best[i] + gain, (i, kind)
             j = len(parts)
             while j:
-                if back[j] < 0:
+                if back[j] is None:
                     j -= 1
                     continue
-                i = spans[back[j]][0]
-                found.append((LABELS[kind[back[j]] + 1], parts[i][0], parts[j - 1][1]))
+                i, kind = back[j]
+                found.append((kind, parts[i][0], parts[j - 1][1]))
                 j = i
         return found
 

@@ -102,3 +102,12 @@ def test_copies_of_a_short_text_do_not_hide_rarer_kinds(spark):
     for key in keys[40:]:
         assert find_spans(f"the token = {key} is mine", field) == ([], [("secret", 12, 52)])
     assert find_spans("call 5 or row 17", field) == ([], [])
+
+
+def test_long_lists_are_read_without_cuts():
+    field = SpanField()
+    field.fit(made_up_texts())
+    # Invented numbers: every one is found wherever it stands in the list.
+    numbers = [f"+1-555-{i:03}-{i:04}" for i in range(500)]
+    text = " x7 ".join(numbers)
+    assert [text[a:b] for _, a, b in sorted(field.spans(text), key=lambda s: s[1])] == numbers

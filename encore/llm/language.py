@@ -3,7 +3,8 @@
 The network reads each word as bytes in both directions and labels every byte
 position with a probability per language. A document's probabilities are the
 mean over all its positions. The state starts afresh at each word, so a word's
-sums are the same wherever it stands and a task computes them once.
+sums are the same wherever it stands and a task computes them once. Long words,
+such as sentences in scripts without spaces, are read in overlapping pieces.
 Training is plain numpy back-propagation through time on a bounded sample.
 """
 
@@ -21,7 +22,7 @@ from encore.sources.tables import read_table
 UNKNOWN = "und"
 # Documents per language that training reads, whole, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 150
-# Longer words are read in pieces of this many bytes.
+# Longer words are read in pieces of about twice this many bytes, each of which begins in the middle of the one before.
 PIECE_BYTES = 16
 REMEMBERED_WORDS = 600_000
 STATES = 16
@@ -124,11 +125,24 @@ class ByteNetwork:
         return out
 
 
+def pieces(word: bytes) -> list[bytes]:
+    """A long word in overlapping pieces of whole characters; positions in an overlap count in both."""
+    if len(word) <= PIECE_BYTES:
+        return [word]
+    cuts = []
+    for at in range(0, len(word), PIECE_BYTES):
+        while word[at] & 0xC0 == 0x80:
+            at -= 1
+        cuts.append(at)
+    cuts.append(len(word))
+    return [word[a:b] for a, b in zip(cuts, cuts[2:])]
+
+
 def split_words(text: str) -> list[bytes]:
     words = text.encode("utf-8", "replace").split()
     if max(map(len, words), default=0) <= PIECE_BYTES:
         return words
-    return [w[i : i + PIECE_BYTES] for w in words for i in range(0, len(w), PIECE_BYTES)]
+    return [piece for word in words for piece in pieces(word)]
 
 
 class Reader:

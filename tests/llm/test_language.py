@@ -1,6 +1,16 @@
+import random
+
 import numpy as np
 
-from encore.llm.language import ByteNetwork, document_languages, identify_languages, keep_identified, padded, train_language_model
+from encore.llm.language import (
+    ByteNetwork,
+    document_languages,
+    identify_languages,
+    keep_identified,
+    padded,
+    split_words,
+    train_language_model,
+)
 
 
 def test_gradients_equal_differences():
@@ -41,3 +51,17 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and {0, 1} <= {r.doc_id for r in kept.collect()} <= {0, 1, 5}
     empty = docs.where("doc_id < 0")
     assert identify_languages(empty, train_language_model(empty)).collect() == []
+
+
+def test_scripts_without_spaces(spark):
+    pick = random.Random(4)
+    # Invented sentences of common words that share many characters.
+    common = {"zh": "我们 今天 学校 学生 中国 大学 时间 电话 不是 的 在 和".split(), "ja": "私達 今日 学校 学生 中国 大学 時間 電話 です の に と".split()}
+    rows = [(i, "".join(pick.choices(common[lang], k=60)), lang) for i, lang in enumerate(["zh", "ja"] * 60)]
+    for _, text, _ in rows:
+        read = [piece.decode() for piece in split_words(text)]
+        assert all(b[:3] in a for a, b in zip(read, read[1:]))
+        assert text.startswith(read[0]) and text.endswith(read[-1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs.where("doc_id >= 80"), train_language_model(docs.where("doc_id < 80"))).collect()
+    assert len(found) == 40 and sum(r.language.lang_pred == r.lang for r in found) >= 38

@@ -62,7 +62,20 @@ def running_max_before(
     )
 
 
+# File starts are sent to every task up to this many files; beyond it they are joined.
+FILES_SENT_TO_TASKS = 100_000
+
+
 def with_arrival_order(df: DataFrame, seq_col: str = "arrival") -> DataFrame:
-    """Numbers the rows of a Parquet scan in storage order (file path, then row index)."""
+    """Numbers the rows of a whole Parquet scan from 1 in storage order (file path, then row index).
+
+    Each file knows the index of its rows, so only the row counts of the files
+    are summed up and the rows stay where they are read.
+    """
     located = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return dense_sequence(located, ["_file", "_row"], seq_col).drop("_file", "_row")
+    files = located.groupBy("_file").agg((F.max("_row") + 1).alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    if len(df.inputFiles()) <= FILES_SENT_TO_TASKS:
+        starts = F.broadcast(starts)
+    return located.join(starts, "_file").withColumn(seq_col, F.col("_start") + F.col("_row") + 1).drop("_file", "_row", "_start")

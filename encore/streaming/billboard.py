@@ -1,226 +1,135 @@
-"""Live top-10 billboard as two chained Structured Streaming queries.
-
-1. ``stamp``: reads play messages, decodes them and, per micro-batch, stamps
-   every event with the greatest event time of all earlier events (a carried
-   maximum from earlier batches plus an ordered, bucketed scan inside the
-   batch). Batches are written once to ``stamped/batch_id=<n>``; a replayed
-   batch finds its folder complete and writes nothing, so the next query
-   never sees a batch twice. Messages that cannot be decoded go to ``rejects``,
-   and ``maxima`` keeps each batch's number of late events.
-2. ``count``: reads the stamped folder as a stream, applies the 1-minute
-   event-time watermark, drops (event, window) pairs whose window had closed
-   when the event arrived, and counts plays per (5-minute window sliding by
-   1 minute, song name) with Spark's stateful aggregation in append mode. Each
-   closed window is ranked in ``foreachBatch`` and upserted into the board.
-
-Spark's own watermark moves only between micro-batches; the stamp gives the
-per-event rule exactly, whatever the batch sizes. Every output folder is
-keyed by batch id, so a restart from the checkpoints neither loses nor
-repeats a window. A batch reads only what the batch before it left, and the
-board is kept in two places written in turn, so the state a batch reads and
-the stored boards do not grow with the number of batches.
+"""Live top-10 billboard over the play stream.
+
+Every micro-batch of messages is stamped with arrivals (``encore.streaming.arrivals``)
+and then counted:
+
+1. Plays per (5-minute window sliding by 1 minute, song name) are added to the
+   windows that the batch before left open. An event counts only in windows that
+   were still open when it arrived, with a watermark of 1 minute on event time.
+2. Windows that the watermark has passed are closed: their top 10 is written and
+   upserted into the board by rank.
+
+All state and output of a batch lies in folders named by its id, and the batch
+is committed last. A restart therefore repeats an interrupted batch from the
+state of the one before it, and no window is lost, counted twice or changed. The
+board is kept in two places written in turn, so stored boards do not pile up.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import billboard as bb
-from encore.operators.messages import decode_play_messages
-from encore.sources.topic import Topic, stream_topic
+from encore.sources.topic import Topic
+from encore.streaming.arrivals import LOG_SCHEMA, log_path, start_arrivals
 from encore.streaming.sinks import batch_folder, replace_batch
 
-STAMPED_SCHEMA = "offset bigint, id string, songname string, ts timestamp, prior timestamp, batch_id bigint"
 BOARD_SCHEMA = "rankId int, songname string, clickTimes int, end_ms bigint, version bigint"
+WINDOWS_SCHEMA = "w_start bigint, songname string, plays bigint, closed boolean"
+TOP_SCHEMA = "startTime bigint, endTime bigint, rank int, songname string, clickTime int"
 
 
-@dataclass
-class BillboardPaths:
-    root: str
+def _windows(root: str) -> str:
+    return os.path.join(root, "windows")
 
-    def __getattr__(self, name: str) -> str:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return os.path.join(self.root, name)
 
+def _board_folder(root: str, version: int) -> str:
+    return os.path.join(root, "board", f"turn={version % 2}")
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists (read through Spark, so any file system works)."""
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
-def _carried_max(spark: SparkSession, maxima_path: str, batch_id: int):
-    """Greatest event time of all batches before ``batch_id`` (None for the first), as the last of them stored it."""
-    if batch_id == 0:
-        return None
-    return spark.read.schema("max_ts timestamp").parquet(batch_folder(maxima_path, batch_id - 1)).first()[0]
-
-
-def stamp_batch(paths: BillboardPaths):
-    """foreachBatch function of the stamp query."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = os.path.join(paths.stamped, f"batch_id={batch_id}")
-        carried = _carried_max(spark, paths.maxima, batch_id)
-        if not _exists(spark, os.path.join(target, "_SUCCESS")):
-            events, rejects = decode_play_messages(batch, keep=["offset"])
-            replace_batch(rejects, paths.rejects, batch_id)
-            # Stamping goes over the events twice.
-            events = events.select("offset", "id", "songname", "datetimes").persist()
-            stamped = bb.stamp_arrivals(events, "offset", carried).select("offset", "id", "songname", "ts", "prior")
-            stamped.write.mode("overwrite").parquet(target)
-            events.unpersist()
-        written = spark.read.schema("ts timestamp, prior timestamp").parquet(target)
-        batch_max, late = written.agg(F.max("ts"), F.count_if(bb.late_flag())).first()
-        best = max([t for t in (carried, batch_max) if t is not None], default=None)
-        replace_batch(spark.createDataFrame([(best, late)], "max_ts timestamp, late_events bigint"), paths.maxima, batch_id)
-
-    return run
-
-
-def count_batch(paths: BillboardPaths, top_n: int):
-    """foreachBatch function of the count query: rank closed windows, upsert the board."""
-
-    def run(closed: DataFrame, batch_id: int) -> None:
-        spark = closed.sparkSession
-        counts = closed.select(
-            "songname",
-            (F.unix_seconds(F.col("w.start")) * 1000).alias("startTime"),
-            (F.unix_seconds(F.col("w.end")) * 1000).alias("endTime"),
-            F.col("count").cast("int").alias("clickTime"),
-        )
-        counts.write.mode("overwrite").parquet(os.path.join(paths.window_counts, f"batch_id={batch_id}"))
-        counts = spark.read.parquet(os.path.join(paths.window_counts, f"batch_id={batch_id}"))
-        top = bb.window_top_n(counts, top_n)
-        top.write.mode("overwrite").parquet(os.path.join(paths.window_top_n, f"batch_id={batch_id}"))
-        top = spark.read.parquet(os.path.join(paths.window_top_n, f"batch_id={batch_id}"))
-        before = _board_folder(paths, batch_id - 1)
-        previous = spark.read.schema(BOARD_SCHEMA).parquet(before).drop("version") if batch_id else None
-        board = bb.merge_board(previous, top).withColumn("version", F.lit(batch_id).cast("bigint"))
-        board.write.mode("overwrite").parquet(_board_folder(paths, batch_id))
-
-    return run
-
-
-def _board_folder(paths: BillboardPaths, version: int) -> str:
-    return os.path.join(paths.board, f"turn={version % 2}")
-
-
-def latest_board(spark: SparkSession, paths: BillboardPaths) -> DataFrame | None:
-    """The newer of the stored boards."""
-    if not _exists(spark, paths.board):
-        return None
-    boards = spark.read.schema(BOARD_SCHEMA).parquet(paths.board).select("rankId", "songname", "clickTimes", "end_ms", "version")
-    newest = boards.agg(F.max("version")).first()[0]
-    return None if newest is None else boards.filter(F.col("version") == newest).drop("version")
 
+def update_board(spark: SparkSession, root: str, batch_id: int, plays: DataFrame | None, latest: datetime | None, top_n: int) -> None:
+    """Adds the window counts ``plays`` to the open windows, closes those before ``latest`` and upserts the board.
 
-def start_stamp(spark: SparkSession, topic: Topic, paths: BillboardPaths, trigger: dict, max_files_per_trigger=None):
-    messages = stream_topic(spark, topic, max_files_per_trigger)
-    return (
-        messages.writeStream.foreachBatch(stamp_batch(paths))
-        .option("checkpointLocation", paths.stamp_checkpoint)
-        .trigger(**trigger)
-        .start()
+    Without ``plays`` the input has ended and every open window closes.
+    """
+    counts = plays
+    if batch_id:
+        before = spark.read.schema(WINDOWS_SCHEMA).parquet(batch_folder(_windows(root), batch_id - 1))
+        left_open = before.filter("not closed").drop("closed")
+        counts = left_open if plays is None else left_open.unionByName(plays).groupBy("w_start", "songname").agg(F.sum("plays").alias("plays"))
+    passed = F.unix_seconds(F.lit(latest).cast("timestamp")) - bb.WATERMARK_SECONDS
+    closed = F.lit(True) if plays is None else F.coalesce(F.col("w_start") + bb.WINDOW_SECONDS <= passed, F.lit(False))
+    replace_batch(counts.withColumn("closed", closed), _windows(root), batch_id)
+
+    windows = spark.read.schema(WINDOWS_SCHEMA).parquet(batch_folder(_windows(root), batch_id))
+    top_path = os.path.join(root, "window_top_n")
+    replace_batch(bb.window_top_n(closed_windows(windows), top_n), top_path, batch_id)
+    top = spark.read.schema(TOP_SCHEMA).parquet(batch_folder(top_path, batch_id))
+    previous = spark.read.schema(BOARD_SCHEMA).parquet(_board_folder(root, batch_id - 1)).drop("version") if batch_id else None
+    board = bb.merge_board(previous, top).withColumn("version", F.lit(batch_id).cast("bigint"))
+    board.write.mode("overwrite").parquet(_board_folder(root, batch_id))
+
+
+def closed_windows(windows: DataFrame) -> DataFrame:
+    """Plays per closed window and song name; bounds in epoch milliseconds."""
+    return windows.filter("closed").select(
+        "songname",
+        (F.col("w_start") * 1000).alias("startTime"),
+        ((F.col("w_start") + bb.WINDOW_SECONDS) * 1000).alias("endTime"),
+        F.col("plays").cast("int").alias("clickTime"),
     )
 
 
-def start_count(spark: SparkSession, paths: BillboardPaths, trigger: dict, top_n: int = bb.TOP_N):
-    stamped = spark.readStream.schema(STAMPED_SCHEMA).parquet(paths.stamped)
-    watermarked = stamped.withWatermark("ts", f"{bb.WATERMARK_SECONDS} seconds")
-    pairs = watermarked.filter(F.col("songname").isNotNull()).select(
-        F.window("ts", f"{bb.WINDOW_SECONDS} seconds", f"{bb.SLIDE_SECONDS} seconds").alias("w"), "songname", "prior"
-    )
-    open_at_arrival = F.col("prior").isNull() | (
-        F.col("w.end") > F.col("prior") - F.expr(f"INTERVAL {bb.WATERMARK_SECONDS} SECONDS")
-    )
-    counts = pairs.filter(open_at_arrival).groupBy("w", "songname").count()
-    return (
-        counts.writeStream.outputMode("append")
-        .foreachBatch(count_batch(paths, top_n))
-        .option("checkpointLocation", paths.count_checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+def start_billboard(
+    spark: SparkSession, topic: Topic, root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None, top_n: int = bb.TOP_N
+):
+    """Runs the billboard over a topic, from its checkpoint if there is one; by default a batch every 60 seconds."""
 
+    def count(stamped: DataFrame, carried: datetime | None, batch_id: int) -> None:
+        latest = max((t for t in (carried, stamped.agg(F.max("ts")).first()[0]) if t), default=None)
+        update_board(spark, root, batch_id, bb.open_window_counts(stamped), latest, top_n)
 
-def close_input(spark: SparkSession, paths: BillboardPaths) -> None:
-    """Marks the end of a bounded input so that every window closes.
-
-    The marker is an event one day past the latest one. Its arrival maximum
-    is set past its own windows, so it counts nowhere, but it still moves the
-    count query's watermark (Spark pushes filters that do not involve event
-    time below the watermark, so the marker must pass those filters).
-    """
-    if not _exists(spark, paths.maxima):
-        return
-    latest = spark.read.parquet(paths.maxima).agg(F.max("max_ts"), F.max("batch_id")).first()
-    if latest[0] is None:
-        return
-    marker_batch = int(latest[1]) + 1_000_000
-    marker = spark.createDataFrame([(latest[0],)], "latest timestamp").select(
-        F.lit(None).cast("bigint").alias("offset"),
-        F.lit(None).cast("string").alias("id"),
-        F.lit("").alias("songname"),
-        (F.col("latest") + F.expr("INTERVAL 1 DAY")).alias("ts"),
-        (F.col("latest") + F.expr("INTERVAL 2 DAYS")).alias("prior"),
-    )
-    marker.write.mode("overwrite").parquet(os.path.join(paths.stamped, f"batch_id={marker_batch}"))
+    return start_arrivals(spark, topic, root, trigger or {"processingTime": "60 seconds"}, max_files_per_trigger, count)
 
 
-def run_bounded(spark: SparkSession, topic: Topic, paths: BillboardPaths, finish: bool = True, max_files_per_trigger=None) -> None:
-    """Processes everything now in the topic (both queries, from their checkpoints).
+def close_input(spark: SparkSession, root: str, top_n: int = bb.TOP_N) -> None:
+    """Closes all windows at the end of a bounded input.
 
-    With ``finish`` the input is treated as complete and all windows close.
+    It takes the place of the next batch. Should more input come after all, that
+    batch replaces it and the windows count on.
     """
-    q = start_stamp(spark, topic, paths, {"availableNow": True}, max_files_per_trigger)
-    q.awaitTermination()
-    if finish:
-        close_input(spark, paths)
-    q = start_count(spark, paths, {"availableNow": True})
-    q.awaitTermination()
+    try:
+        last = spark.read.schema(f"{LOG_SCHEMA}, batch_id bigint").parquet(log_path(root)).agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return
+    update_board(spark, root, last + 1, None, None, top_n)
 
 
-def start_live(spark: SparkSession, topic: Topic, paths: BillboardPaths, interval: str = "60 seconds"):
-    """Starts both queries continuously, checkpointing every ``interval``."""
-    trigger = {"processingTime": interval}
-    return start_stamp(spark, topic, paths, trigger), start_count(spark, paths, trigger)
+def run_bounded(spark: SparkSession, topic: Topic, root: str, finish: bool = True, max_files_per_trigger: int | None = None) -> None:
+    """Processes everything now in the topic; with ``finish`` the input is complete and all windows close."""
+    start_billboard(spark, topic, root, {"availableNow": True}, max_files_per_trigger).awaitTermination()
+    if finish:
+        close_input(spark, root)
 
 
-def read_board(spark: SparkSession, paths: BillboardPaths) -> DataFrame:
-    board = latest_board(spark, paths)
-    if board is None:
-        return spark.createDataFrame([], "rankId int, songname string, clickTimes int, times string")
-    return bb.board_view(board)
+def read_board(spark: SparkSession, root: str) -> DataFrame:
+    """The newer of the two stored boards, as served."""
+    try:
+        boards = spark.read.schema(BOARD_SCHEMA).parquet(os.path.join(root, "board"))
+    except AnalysisException:
+        boards = spark.createDataFrame([], BOARD_SCHEMA)
+    newest = boards.agg(F.max("version")).first()[0]
+    return bb.board_view(boards.filter(F.col("version").eqNullSafe(newest)))
 
 
-def read_window_top_n(spark: SparkSession, paths: BillboardPaths) -> DataFrame:
-    return spark.read.schema("startTime bigint, endTime bigint, rank int, songname string, clickTime int, batch_id bigint").parquet(
-        paths.window_top_n
-    ).drop("batch_id")
+def read_window_top_n(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(f"{TOP_SCHEMA}, batch_id bigint").parquet(os.path.join(root, "window_top_n")).drop("batch_id")
 
 
-def read_window_counts(spark: SparkSession, paths: BillboardPaths) -> DataFrame:
-    return spark.read.schema("songname string, startTime bigint, endTime bigint, clickTime int, batch_id bigint").parquet(
-        paths.window_counts
-    ).drop("batch_id")
+def read_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    return closed_windows(spark.read.schema(f"{WINDOWS_SCHEMA}, batch_id bigint").parquet(_windows(root)))
 
 
-def read_late_events(spark: SparkSession, paths: BillboardPaths) -> DataFrame:
+def read_late_events(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, how many events were older than the watermark when they arrived."""
-    return spark.read.schema("batch_id bigint, late_events bigint").parquet(paths.maxima)
+    return spark.read.schema("batch_id bigint, late_events bigint").parquet(log_path(root))
 
 
-def read_rejects(spark: SparkSession, paths: BillboardPaths) -> DataFrame:
+def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Messages that were no JSON object, with their reason."""
-    return spark.read.schema("offset bigint, value string, reason string, batch_id bigint").parquet(paths.rejects)
+    return spark.read.schema("offset bigint, value string, reason string, batch_id bigint").parquet(os.path.join(root, "rejects"))

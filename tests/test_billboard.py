@@ -1,5 +1,7 @@
 """Live billboard: late events per arrival, board upserts, and stream == batch."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from encore.operators import billboard as bb
@@ -7,12 +9,14 @@ from encore.operators.messages import play_message_key_value
 from encore.sinks.topic import publish
 from encore.sources.schemas import PLAY_EVENT
 from encore.sources.topic import Topic
+from encore.streaming import arrivals, billboard
+from encore.streaming.arrivals import read_arrivals, start_arrivals
 from encore.streaming.billboard import (
-    BillboardPaths,
     read_board,
     read_late_events,
     read_rejects,
     read_window_counts,
+    read_window_top_n,
     run_bounded,
 )
 
@@ -35,7 +39,7 @@ def test_replay_in_batches(spark, tmp_path):
         publish(msgs.coalesce(1), topic)
     # A message cut short, made up for this test.
     publish(spark.createDataFrame([(7, None, '{"id":')], "offset long, key string, value string").coalesce(1), topic)
-    paths = BillboardPaths(str(tmp_path / "board"))
+    paths = str(tmp_path / "board")
     run_bounded(spark, topic, paths, finish=True, max_files_per_trigger=1)
     assert [(r["offset"], r["reason"]) for r in read_rejects(spark, paths).collect()] == [(7, "not_a_json_object")]
     assert sorted(r["late_events"] for r in read_late_events(spark, paths).collect()) == [0, 0, 0, 2]
@@ -68,6 +72,55 @@ def test_stream_equals_batch_form(spark, sf0001, tmp_path):
     assert 1 <= len(board) <= 10
 
 
+@pytest.mark.parametrize("step", ["update_board", "commit"])
+def test_interrupted_batch_counts_once(spark, tmp_path, monkeypatch, step):
+    """The second batch stops before or after its windows are written, and runs again."""
+    rows = [(i, (name, f"13:{10 + i // 3}:{i % 3 * 20:02d}")) for i, name in enumerate("abcabbbcaaabcaabbbbc")]
+    topic, root = Topic("path", str(tmp_path / "topic")), str(tmp_path / "board")
+    sent = play_message_key_value(plays_df(spark, rows).withColumn("offset", F.substring("id", 2, 3).cast("bigint")), keep=["offset"])
+    publish(sent.filter("offset < 9").coalesce(1), topic)
+    run_bounded(spark, topic, root, finish=False)
+    publish(sent.filter("offset >= 9").coalesce(1), topic)
+
+    real = {"update_board": billboard.update_board, "commit": arrivals.commit_batch}[step]
+
+    def stopped(*args):
+        if step == "update_board":
+            real(*args)
+        raise RuntimeError("stopped for this test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(*((billboard, "update_board") if step == "update_board" else (arrivals, "commit_batch")), stopped)
+        with pytest.raises(StreamingQueryException):
+            run_bounded(spark, topic, root, finish=False)
+    run_bounded(spark, topic, root)
+    once = Topic("path", str(tmp_path / "once"))
+    publish(sent.coalesce(1), once)
+    run_bounded(spark, once, str(tmp_path / "undisturbed"))
+    for read in (read_window_counts, read_window_top_n, read_board):
+        assert sorted(map(tuple, read(spark, root).collect())) == sorted(map(tuple, read(spark, str(tmp_path / "undisturbed")).collect()))
+
+
+def test_lateness_does_not_depend_on_batches(spark, tmp_path):
+    rows = [
+        (1, ("a", "13:13:10")), (2, (None, "13:13:50")), (3, ("b", "14:00:30")), (4, ("c", "13:59:50")), (5, ("c", "13:57:10")),
+        (6, ("b", "13:54:59")), (7, ("z", "13:05:00")), (8, (None, "15:00:00")), (9, ("d", "not a time")), (10, ("d", "14:59:00")),
+    ]
+    sent = play_message_key_value(plays_df(spark, rows).withColumn("offset", F.expr("int(substring(id, 2))")), keep=["offset"])
+    reports = []
+    for size in (1, 3, 10):
+        topic, root = Topic("path", str(tmp_path / f"topic{size}")), str(tmp_path / f"arrivals{size}")
+        for first in range(1, 11, size):
+            publish(sent.filter(F.col("offset").between(first, first + size - 1)).coalesce(1), topic)
+        start_arrivals(spark, topic, root, {"availableNow": True}, max_files_per_trigger=1).awaitTermination()
+        reports.append(sorted(map(tuple, bb.lateness_report(read_arrivals(spark, root)).collect()), key=str))
+    assert reports[0] == reports[1] == reports[2]
+    # Columns: hour, plays, unusable, on time, partly late, dropped.
+    assert reports[0] == [
+        ("20220401-13", 6, 1, 2, 1, 2), ("20220401-14", 2, 0, 2, 0, 0), ("20220401-15", 1, 1, 0, 0, 0), (None, 1, 1, 0, 0, 0)
+    ]
+
+
 def test_board_upsert_is_idempotent(spark):
     top = spark.createDataFrame(
         [(0, 300000, 1, "a", 3), (0, 300000, 2, "b", 1), (60000, 360000, 1, "b", 2)],

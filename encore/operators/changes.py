@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.functions.json_text import is_json_object
 from encore.sources.schemas import SONG_IMAGE
 
 ENVELOPE_SCHEMA = "struct<op:string>"
@@ -18,7 +19,7 @@ ENVELOPE_SCHEMA = "struct<op:string>"
 
 def _envelope(changes: DataFrame) -> DataFrame:
     value = F.col("value")
-    is_object = F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
+    is_object = is_json_object(value)
     after = F.when(is_object, F.get_json_object(value, "$.after"))
     # get_json_object gives the text 'null' for an explicit null after-image.
     after = F.when(after.isNotNull() & (F.lower(F.trim(after)) != "null"), after)

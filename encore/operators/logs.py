@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.json_text import is_json_object
 from encore.functions.times import epoch_millis_text
 from encore.operators.ordering import dense_sequence
 from encore.sources.schemas import PLAY_FIELDS, PLAY_NUMERIC_FIELDS, PLAY_TEXT_FIELDS
@@ -63,9 +64,7 @@ def parse_play_payloads(typed: DataFrame) -> DataFrame:
     line (typed fields NULL).
     """
     raw = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
-    staged = typed.withColumn("_raw", raw).withColumn(
-        "_is_object", F.json_object_keys(F.col("payload")).isNotNull()
-    )
+    staged = typed.withColumn("_raw", raw).withColumn("_is_object", is_json_object(F.col("payload")))
     numbers = {name: payload_number(F.col("_raw")[name], t) for name, t in PLAY_NUMERIC_FIELDS}
     reason = F.when(F.col("payload").isNull(), F.lit("no_payload")).when(~F.col("_is_object"), F.lit("bad_json"))
     for name in VALIDATION_ORDER:

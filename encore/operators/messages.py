@@ -2,9 +2,9 @@
 
 A message value is a UTF-8 JSON object with the 13 event fields; NULL fields
 are omitted, numbers are JSON numbers and text is JSON strings. Decoding
-accepts numbers as JSON numbers or quoted digits; a missing key or a
-non-numeric number gives NULL, and a value that is not a JSON object is a
-reject.
+accepts whole numbers in any JSON notation (30, 30.0, 3e1) or quoted; a missing
+key or a non-numeric number gives NULL, and a value that is not, as a whole, one
+JSON object is a reject.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.logs import typed_number
+from encore.functions.json_text import is_json_object
+from encore.operators.logs import payload_number
 from encore.sources.schemas import PLAY_FIELDS, PLAY_NUMERIC_FIELDS
 
 MESSAGE_SCHEMA = "struct<" + ",".join(f"`{n}`:string" for n in PLAY_FIELDS) + ">"
@@ -31,10 +32,10 @@ def drop_null_messages(messages: DataFrame) -> DataFrame:
 def decode_play_messages(messages: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(decoded events, rejects) from non-null message values."""
     staged = drop_null_messages(messages).withColumn("_value", F.col("value").cast("string"))
-    staged = staged.withColumn("_is_object", F.coalesce(F.json_object_keys("_value").isNotNull(), F.lit(False)))
+    staged = staged.withColumn("_is_object", is_json_object(F.col("_value")))
     raw = F.from_json(F.col("_value"), MESSAGE_SCHEMA)
     fields = [
-        (typed_number(raw[n], NUMERIC_TYPES[n]) if n in NUMERIC_TYPES else raw[n]).alias(n) for n in PLAY_FIELDS
+        (payload_number(raw[n], NUMERIC_TYPES[n]) if n in NUMERIC_TYPES else raw[n]).alias(n) for n in PLAY_FIELDS
     ]
     decoded = staged.filter(F.col("_is_object")).select(*(keep or []), *fields)
     rejects = staged.filter(~F.col("_is_object")).select(*(keep or []), "_value").withColumnRenamed("_value", "value")

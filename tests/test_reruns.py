@@ -70,4 +70,4 @@ def test_archive_keeps_every_message_or_its_reject(spark, tmp_path):
     archived = read_archive(spark, archive_topic(spark, topic, str(tmp_path)))
     assert sorted((r.id, r.date) for r in archived.collect()) == [("a", "20240430-10"), ("b", None)]
     rejects = spark.read.parquet(str(tmp_path / "archive_rejects"))
-    assert [tuple(r) for r in rejects.collect()] == [(3, '{"id":', "not_a_json_object")]
+    assert [(r.offset, r.value, r.reason) for r in rejects.collect()] == [(3, '{"id":', "not_a_json_object")]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import machines as m
 from encore.plans.common import DEFAULT_REPORT_DATE, output_root, sub, tables
-from encore.sinks.tables import ServingTarget, overwrite_table, publish_serving_table
+from encore.sinks.tables import ServingTarget, overwrite_table, publish_serving_table, read_serving_table
 
 MACHINE_TABLES = ("mac_devices", "mac_locations", "mac_admin", "geo_names", "mac_stores", "store_info")
 
@@ -31,6 +31,19 @@ def run_machine_dimension(spark: SparkSession, data_dir: str, snapshot_date: str
     return write_machine_dimension(*frames, snapshot_date, output_root(spark, "machine_dimension"))
 
 
+def run_machine_dimension_serving(spark: SparkSession, data_dir: str, snapshot_date: str = "20240430") -> DataFrame:
+    """Publishes the machine dimension to its dated table and its serving table, twice, and reads the serving table.
+
+    The second run replaces both tables of the first.
+    """
+    frames = tables(spark, data_dir, *MACHINE_TABLES)
+    root = output_root(spark, "machine_dimension_serving")
+    target = ServingTarget("path", sub(root, "serving_machines"))
+    for _ in range(2):
+        write_machine_dimension(*frames, snapshot_date, root, target)
+    return read_serving_table(spark, target.location)
+
+
 def run_machine_dimension_distinct_spine(spark: SparkSession, data_dir: str, snapshot_date: str = "20240430") -> DataFrame:
     frames = tables(spark, data_dir, *MACHINE_TABLES)
     out = write_machine_dimension(

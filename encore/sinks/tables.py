@@ -8,9 +8,12 @@ cuts the lineage of the computation that produced them.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -44,12 +47,41 @@ def read_back(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def save_as_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-    """Replaces a catalog table (Parquet) by name."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+SERVED_SCHEMA = "number bigint, folder string"
+
+
+def served_version(spark: SparkSession, location: str) -> tuple[int, str] | None:
+    """(number, folder) of the version that readers of a serving table get; None before the first."""
+    try:
+        versions = spark.read.schema(SERVED_SCHEMA).parquet(os.path.join(location, "served"))
+    except AnalysisException:
+        return None
+    newest = versions.agg(F.max(F.struct("number", "folder"))).first()[0]
+    return newest and tuple(newest)
+
+
+def swap_table(df: DataFrame, location: str) -> DataFrame:
+    """Replaces a serving table whole: writes a new version beside the old one, then points readers to it.
+
+    The pointer is a single small file that appears at once. Until then, and
+    after a failed write, readers keep the old version. Old versions stay until
+    the store's own retention removes them.
+    """
+    spark = df.sparkSession
+    number, _ = served_version(spark, location) or (0, "")
+    folder = f"version-{number + 1}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(os.path.join(location, folder))
+    pointer = spark.createDataFrame([(number + 1, folder)], SERVED_SCHEMA).coalesce(1)
+    pointer.write.mode("append").parquet(os.path.join(location, "served"))
+    return read_serving_table(spark, location).select(*df.columns)
+
+
+def read_serving_table(spark: SparkSession, location: str) -> DataFrame:
+    """The served version of a table written by ``swap_table``."""
+    current = served_version(spark, location)
+    if current is None:
+        raise FileNotFoundError(f"no table is served at {location}")
+    return spark.read.parquet(os.path.join(location, current[1]))
 
 
 @dataclass
@@ -57,7 +89,7 @@ class ServingTarget:
     """Where a serving copy of a result goes.
 
     ``kind="jdbc"`` replaces a relational table through Spark's JDBC writer;
-    ``kind="path"`` replaces a Parquet folder (used where no database exists).
+    ``kind="path"`` swaps a Parquet table (used where no database exists).
     """
 
     kind: str
@@ -81,7 +113,7 @@ def publish_serving_table(df: DataFrame, target: ServingTarget, bounded: bool =
         out.write.jdbc(target.location, target.table, mode="overwrite", properties=props)
         return spark.read.jdbc(target.location, target.table, properties=target.properties)
     if target.kind == "path":
-        return overwrite_table(df.coalesce(1) if bounded else df, target.location)
+        return swap_table(df.coalesce(1) if bounded else df, target.location)
     raise ValueError(f"unknown serving target kind: {target.kind}")
 
 

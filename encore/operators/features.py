@@ -2,9 +2,10 @@
 
 A horizon of ``n`` days covers the dates D-n .. D inclusive (so 7 spans 8
 dates and 0 is D alone). Plays whose ``datetimes`` does not parse count
-nowhere. Distinct counts are exact: users and orders are first reduced to one
-row per (song, user) or (song, order) with their latest play date, which both
-de-duplicates before the shuffle and answers every horizon in one pass.
+nowhere. Plays are read once. Each becomes a few (kind, value) entries: its day,
+its user and its order. These are reduced to one row per song, kind and value
+with its latest date, combined before the shuffle, and that answers every count,
+peak and exact distinct count of every horizon.
 """
 
 from __future__ import annotations
@@ -48,42 +49,65 @@ def filter_trailing_days(plays: DataFrame, report_date: str | dt.date, n: int) -
     return plays_in_horizon(plays, report_date, n).drop("day")
 
 
-def song_daily_stats(plays: DataFrame, report_date: str | dt.date, by_name: bool = True) -> DataFrame:
-    """Per (songid, songname) on day D: plays, distinct users, distinct orders, support 0.
-
-    ``by_name=False`` groups by song id alone (one row per song).
-    """
-    if not by_name:
-        return song_trailing_stats(plays, report_date, [DAY])
-    day = plays_in_horizon(plays, report_date, 0).filter(F.col("songid").isNotNull())
-    return day.groupBy(F.col("songid").alias("NBR"), "songname").agg(
-        F.lit(0).cast("int").alias("RCT_1_SUPP_CNT"),
-        F.count(F.lit(1)).alias("RCT_1_OrderTimes"),
-        F.count_distinct("uid").alias("RCT_1_UID_CNT"),
-        F.count_distinct("order_id").alias("RCT_1_ORDR_CNT"),
-    )
-
-
 def _in_horizon(report_date: str | dt.date, n: int) -> Column:
     lo, _, _ = _day_bounds(report_date, n)
     return F.col("day") >= F.lit(lo).cast("date")
 
 
-def _counts_and_peaks(played: DataFrame, horizons: list[tuple[str, int]], report_date) -> DataFrame:
-    """Per song and horizon: all plays (``plays_<label>``) and those of the busiest day."""
-    daily = played.groupBy("songid", "day").agg(F.count(F.lit(1)).alias("cnt"))
+def _entries(report_date: str | dt.date, by_name: bool, by_song: bool) -> Column:
+    """What a play adds to its song (``daily`` false) and, on day D, to its song under the logged name."""
+
+    def entries(daily: bool) -> Column:
+        kinds = [("day", F.col("day").cast("string")), ("user", F.col("uid").cast("string")), ("order", F.col("order_id"))]
+        name = F.col("songname") if daily else F.lit(None).cast("string")
+        return F.array(*[F.struct(F.lit(daily).alias("daily"), name.alias("songname"), F.lit(k).alias("kind"), v.alias("value")) for k, v in kinds])
+
+    today = F.when(_in_horizon(report_date, 0), entries(True)).otherwise(F.slice(entries(True), 1, 0))
+    return F.concat(*([entries(False)] if by_song else []), *([today] if by_name else []))
+
+
+def _measures(plays: DataFrame, report_date, horizons: list[tuple[str, int]], by_name: bool = False, by_song: bool = True) -> DataFrame:
+    """Per (songid, daily, songname) and horizon: plays, users, orders and those of the busiest day."""
+    widest = max(n for _, n in horizons)
+    played = plays_in_horizon(plays, report_date, widest).filter(F.col("songid").isNotNull())
+    entries = played.select("songid", "day", F.explode(_entries(report_date, by_name, by_song)).alias("e")).select("songid", "day", "e.*")
+    # A NULL user or order still stands for a play, but is no value of its own.
+    values = entries.filter("value is not null").groupBy("songid", "daily", "songname", "kind", "value").agg(
+        F.max("day").alias("day"), F.count(F.lit(1)).alias("n")
+    )
     measures = []
     for label, n in horizons:
-        cnt = F.when(_in_horizon(report_date, n), F.col("cnt"))
-        measures += [F.sum(cnt).alias(f"plays_{label}"), F.max(cnt).alias(f"MAX_{label}_DAYCOUNT")]
-    return daily.groupBy("songid").agg(*measures)
+        here = _in_horizon(report_date, n)
+        on_day = F.when(here & (F.col("kind") == "day"), F.col("n"))
+        measures += [
+            F.sum(on_day).alias(f"plays_{label}"),
+            F.max(on_day).alias(f"MAX_{label}_DAYCOUNT"),
+            F.count_if(here & (F.col("kind") == "user")).alias(f"users_{label}"),
+            F.count_if(here & (F.col("kind") == "order")).alias(f"orders_{label}"),
+        ]
+    return values.groupBy("songid", "daily", "songname").agg(*measures)
 
 
-def _distinct_by_horizon(played: DataFrame, value: str, horizons: list[tuple[str, int]], report_date) -> DataFrame:
-    latest = played.filter(F.col(value).isNotNull()).groupBy("songid", value).agg(F.max("day").alias("day"))
-    return latest.groupBy("songid").agg(
-        *[F.count_if(_in_horizon(report_date, n)).alias(f"{label}_{value}") for label, n in horizons]
-    )
+def _named(label: str) -> list[Column]:
+    """A horizon's counts under their feature names; all NULL without a play in it."""
+    played = F.col(f"plays_{label}").isNotNull()
+    return [
+        F.when(played, F.lit(0)).cast("int").alias(f"RCT_{label}_SUPP_CNT"),
+        F.col(f"plays_{label}").alias(f"RCT_{label}_OrderTimes"),
+        F.when(played, F.col(f"users_{label}")).alias(f"RCT_{label}_UID_CNT"),
+        F.when(played, F.col(f"orders_{label}")).alias(f"RCT_{label}_ORDR_CNT"),
+    ]
+
+
+def song_daily_stats(plays: DataFrame, report_date: str | dt.date, by_name: bool = True) -> DataFrame:
+    """Per (songid, songname) on day D: plays, distinct users, distinct orders, support 0.
+
+    ``by_name=False`` groups by song id alone (one row per song).
+    """
+    if not by_name:
+        return song_trailing_stats(plays, report_date, [DAY])
+    found = _measures(plays, report_date, [DAY], by_name=True, by_song=False)
+    return found.select(F.col("songid").alias("NBR"), "songname", *_named("1"))
 
 
 DAY = ("1", 0)
@@ -94,25 +118,11 @@ def song_horizon_stats(plays: DataFrame, report_date: str | dt.date, horizons=HO
     """Per song id: plays, distinct users, distinct orders and the daily peak per horizon.
 
     One row per song with a play in the widest horizon; a horizon without
-    plays gives NULL for all of its measures. The plays are read three times,
-    whatever the number of horizons.
+    plays gives NULL for all of its measures.
     """
-    widest = max(n for _, n in horizons)
-    played = plays_in_horizon(plays, report_date, widest).filter(F.col("songid").isNotNull())
-    counts = _counts_and_peaks(played, horizons, report_date)
-    users = _distinct_by_horizon(played, "uid", horizons, report_date)
-    orders = _distinct_by_horizon(played, "order_id", horizons, report_date)
-    joined = counts.join(users, "songid", "left").join(orders, "songid", "left")
-    cols = [F.col("songid").alias("NBR")]
-    for label, _ in horizons:
-        played_here = F.col(f"plays_{label}").isNotNull()
-        cols += [
-            F.when(played_here, F.lit(0)).cast("int").alias(f"RCT_{label}_SUPP_CNT"),
-            F.col(f"plays_{label}").cast("bigint").alias(f"RCT_{label}_OrderTimes"),
-            F.when(played_here, F.coalesce(F.col(f"{label}_uid"), F.lit(0))).cast("bigint").alias(f"RCT_{label}_UID_CNT"),
-            F.when(played_here, F.coalesce(F.col(f"{label}_order_id"), F.lit(0))).cast("bigint").alias(f"RCT_{label}_ORDR_CNT"),
-        ]
-    return joined.select(*cols, *[f"MAX_{label}_DAYCOUNT" for label, _ in horizons])
+    found = _measures(plays, report_date, horizons)
+    named = [column for label, _ in horizons for column in _named(label)]
+    return found.select(F.col("songid").alias("NBR"), *named, *[f"MAX_{label}_DAYCOUNT" for label, _ in horizons])
 
 
 def song_trailing_stats(plays: DataFrame, report_date: str | dt.date, horizons=HORIZONS) -> DataFrame:
@@ -122,11 +132,24 @@ def song_trailing_stats(plays: DataFrame, report_date: str | dt.date, horizons=H
 
 def song_peak_daily_plays(plays: DataFrame, report_date: str | dt.date, horizons=HORIZONS) -> DataFrame:
     """Per song id: the largest single-day play count within each horizon."""
-    widest = max(n for _, n in horizons)
-    played = plays_in_horizon(plays, report_date, widest).filter(F.col("songid").isNotNull())
-    return _counts_and_peaks(played, horizons, report_date).select(
-        F.col("songid").alias("NBR"), *[f"MAX_{label}_DAYCOUNT" for label, _ in horizons]
+    played = plays_in_horizon(plays, report_date, max(n for _, n in horizons)).filter(F.col("songid").isNotNull())
+    daily = played.groupBy("songid", "day").agg(F.count(F.lit(1)).alias("n"))
+    peaks = [F.max(F.when(_in_horizon(report_date, n), F.col("n"))).alias(f"MAX_{label}_DAYCOUNT") for label, n in horizons]
+    return daily.groupBy(F.col("songid").alias("NBR")).agg(*peaks)
+
+
+def song_stats(plays: DataFrame, report_date: str | dt.date) -> DataFrame:
+    """``song_horizon_stats`` with the daily stats beside them: one row per name a song was logged under on day D.
+
+    A song that was not played on D has one row, with NULL daily measures.
+    """
+    found = _measures(plays, report_date, [DAY, *HORIZONS], by_name=True)
+    of_song = F.struct(*[c for label, _ in HORIZONS for c in _named(label)], *[f"MAX_{label}_DAYCOUNT" for label, _ in HORIZONS])
+    each = found.groupBy(F.col("songid").alias("NBR")).agg(
+        F.collect_list(F.when(F.col("daily"), F.struct(*_named("1")))).alias("names"),
+        F.any_value(F.when(~F.col("daily"), of_song), True).alias("of_song"),
     )
+    return each.select("NBR", F.explode_outer("names").alias("of_name"), "of_song").select("NBR", "of_name.*", "of_song.*")
 
 
 # The 12 catalog columns a feature row starts with, as (feature name, dimension column).
@@ -160,7 +183,7 @@ def song_features(songs: DataFrame, plays: DataFrame, report_date: str | dt.date
     """The 26-column feature table for D over the song dimension ``songs``."""
     if not daily_by_name:
         return join_song_stats(songs, song_horizon_stats(plays, report_date, [DAY, *HORIZONS]))
-    return join_song_stats(songs, song_daily_stats(plays, report_date), song_horizon_stats(plays, report_date))
+    return join_song_stats(songs, song_stats(plays, report_date))
 
 
 def song_reach_approx(plays: DataFrame, report_date: str | dt.date, n: int = 30, lg_config_k: int = 14) -> DataFrame:

@@ -20,9 +20,7 @@ def test_horizon_filter_is_pushed_to_scan(spark, sf0001, capsys):
     plays = read_table(spark, sf0001, "plays")
     text = plan_text(features.song_trailing_stats(plays, DEFAULT_REPORT_DATE), capsys)
     assert "PushedFilters" in text and "GreaterThanOrEqual(datetimes" in text
-    # Each branch reads only its columns; no scan reads the whole play row.
-    assert "ReadSchema: struct<songid:string,uid:bigint,datetimes:string>" in text
-    assert "ReadSchema: struct<id:string" not in text
+    assert text.count("ReadSchema: struct<songid:string,uid:bigint,order_id:string,datetimes:string>") == 1
 
 
 @pytest.mark.parametrize(
@@ -36,12 +34,13 @@ def test_no_python_udf(spark, sf0001, capsys, module, name):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_features_by_id_read_plays_three_times(spark, sf0001, capsys):
+@pytest.mark.parametrize("by_name", [True, False])
+def test_features_read_plays_once(spark, sf0001, capsys, by_name):
     from encore.operators import features, songs
     from encore.sources.tables import read_table
 
     plays, docs = read_table(spark, sf0001, "plays"), read_table(spark, sf0001, "song_docs")
-    built = features.song_features(songs.song_dimension(docs), plays, DEFAULT_REPORT_DATE, daily_by_name=False)
+    built = features.song_features(songs.song_dimension(docs), plays, DEFAULT_REPORT_DATE, daily_by_name=by_name)
     text = plan_text(built, capsys)
-    assert text.count("ReadSchema: struct<songid") == 3
+    assert text.count("ReadSchema: struct<songid") == 1
     assert "Expand" not in text

@@ -8,7 +8,7 @@ song, deletes included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from encore.functions.json_text import is_json_object
@@ -31,9 +31,15 @@ def _envelope(changes: DataFrame) -> DataFrame:
     )
 
 
-def cdc_after_images(changes: DataFrame) -> DataFrame:
-    """The after-image of every envelope that has one (op is not consulted)."""
-    env = _envelope(changes).filter(F.col("after_json").isNotNull() & F.col("after_json").startswith("{"))
+def cdc_after_images(changes: DataFrame, counts: Observation | None = None) -> DataFrame:
+    """The after-image of every envelope that has one (op is not consulted).
+
+    ``counts`` is filled with the quality counts while the images are written.
+    """
+    env = _envelope(changes)
+    if counts:
+        env = env.observe(counts, *quality_counts())
+    env = env.filter(F.col("after_json").isNotNull() & F.col("after_json").startswith("{"))
     return env.select(
         "msg_offset",
         F.get_json_object("after_json", "$.source_id").alias("source_id"),
@@ -42,14 +48,19 @@ def cdc_after_images(changes: DataFrame) -> DataFrame:
     )
 
 
+def quality_counts() -> list[Column]:
+    """Messages in, after-images out, and the rest (null, unparseable, deletes), as aggregates over parsed envelopes."""
+    passed = F.col("after_json").isNotNull() & F.col("after_json").startswith("{")
+    return [
+        F.count(F.lit(1)).alias("in_records"),
+        F.count_if(passed).alias("out_records"),
+        F.count_if(~F.coalesce(passed, F.lit(False))).alias("null_json"),
+    ]
+
+
 def change_feed_quality_counts(changes: DataFrame) -> DataFrame:
     """Messages in, after-images out, and the rest (null, unparseable, deletes)."""
-    env = _envelope(changes)
-    out = F.col("after_json").isNotNull() & F.col("after_json").startswith("{")
-    return env.agg(
-        F.count(F.lit(1)).alias("in_records"),
-        F.count_if(out).alias("out_records"),
-    ).withColumn("null_json", F.col("in_records") - F.col("out_records"))
+    return _envelope(changes).agg(*quality_counts())
 
 
 def latest_catalog_with_deletes(changes: DataFrame) -> DataFrame:

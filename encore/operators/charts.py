@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.scores import popularity_score
-from encore.operators.features import as_date
+from encore.operators.features import as_date, plays_in_horizon
 
 SCORE_DECIMALS = 6
 
@@ -119,3 +119,42 @@ def singer_chart_7d(features: DataFrame, report_date, k: int = 30) -> DataFrame:
 def singer_chart_30d(features: DataFrame, report_date, k: int = 50) -> DataFrame:
     """30-day measures over singers whose songs were played in the 7-day horizon."""
     return singer_chart(features, report_date, 7, 30, k)
+
+
+def song_chart_moves(chart: DataFrame, previous: DataFrame) -> DataFrame:
+    """How songs moved between two charts of ``song_chart``: new, up, down, same or out.
+
+    A song listed several times in a chart counts with its best rank. The name
+    is that of a row in the later chart, else in the earlier one.
+    """
+
+    def best(rows: DataFrame, rank: str, name: str) -> DataFrame:
+        return rows.groupBy("nbr").agg(F.min("rank").alias(rank), F.min("name").alias(name))
+
+    both = best(chart, "rank", "name").join(best(previous, "previous_rank", "previous_name"), "nbr", "full")
+    rank, before = F.col("rank"), F.col("previous_rank")
+    move = F.when(before.isNull(), "new").when(rank.isNull(), "out").when(rank < before, "up").when(rank > before, "down").otherwise("same")
+    return both.select("nbr", F.coalesce("name", "previous_name").alias("name"), "rank", "previous_rank", move.alias("move"))
+
+
+def province_song_chart(plays: DataFrame, provinces: DataFrame, report_date, days: int = 7, k: int = 10) -> DataFrame:
+    """Top ``k`` songs of the last ``days`` days per province, by plays, then song id.
+
+    ``provinces(mid, province)`` has one row per machine. Plays on a machine
+    without one form the chart of province NULL. A song carries the name logged
+    most often for it there (ties: the smallest).
+    """
+    played = plays_in_horizon(plays, report_date, days).filter(F.col("songid").isNotNull())
+    # Reduced to what one machine, user and name add, so a busy machine or hot song is small before the joins.
+    alike = played.groupBy("mid", "songid", "songname", "uid").agg(F.count(F.lit(1)).alias("plays"))
+    alike = alike.join(provinces, "mid", "left")
+    by_user = alike.groupBy("province", "songid", "uid").agg(F.sum("plays").alias("plays"))
+    songs = by_user.groupBy("province", "songid").agg(F.sum("plays").alias("plays"), F.count("uid").alias("users"))
+    order = Window.partitionBy("province").orderBy(F.col("plays").desc(), "songid")
+    top = songs.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+    names = alike.filter(F.col("songname").isNotNull()).groupBy("province", "songid", "songname").agg(F.sum("plays").alias("n"))
+    names = names.groupBy("province", "songid").agg(F.min(F.struct(-F.col("n"), "songname"))["songname"].alias("songname"))
+    named = top.alias("t").join(
+        names.alias("n"), F.col("t.province").eqNullSafe(F.col("n.province")) & (F.col("t.songid") == F.col("n.songid")), "left"
+    )
+    return named.select("t.province", "t.rank", "t.songid", "n.songname", "t.plays", "t.users")

@@ -103,14 +103,23 @@ def play_log_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("status") == "rejected").select("log_file", "line_no", "line", "reason")
 
 
-def log_days(lines: DataFrame) -> DataFrame:
-    """The distinct day folders (yyyyMMdd) of the log file paths."""
-    return lines.select(F.regexp_extract("log_file", r"/(\d{8})/", 1).alias("day")).filter(F.col("day") != "").distinct()
+def log_day(log_file: Column) -> Column:
+    """The day folder (yyyyMMdd) in a log file's path, empty without one."""
+    return F.regexp_extract(log_file, r"/(\d{8})/", 1)
+
+
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per day: log files, lines, and lines skipped as blank or of another message type."""
+    is_play = F.coalesce(F.try_element_at(log_fields(F.col("line")), F.lit(3)) == PLAY_MESSAGE_TYPE, F.lit(False))
+    of_file = lines.groupBy("log_file").agg(F.count(F.lit(1)).alias("lines"), F.count_if(~is_play).alias("skipped"))
+    return of_file.groupBy(log_day(F.col("log_file")).alias("day")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"), F.sum("skipped").alias("skipped")
+    )
 
 
 def play_events_all_days(parsed: DataFrame) -> DataFrame:
     """Accepted events of every day folder at once, each day numbered from 1."""
-    ok = parsed.filter(F.col("status") == "ok").withColumn("_day", F.regexp_extract("log_file", r"/(\d{8})/", 1))
+    ok = parsed.filter(F.col("status") == "ok").withColumn("_day", log_day(F.col("log_file")))
     ok = ok.filter(F.col("_day") != "")
     numbered = dense_sequence(ok, ["log_file", "line_no"], "_n", partition_cols=("_day",))
     millis = typed_number(F.col("time_field"), "bigint")

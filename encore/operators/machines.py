@@ -76,6 +76,17 @@ def union_repaired_locations(loc: DataFrame) -> DataFrame:
     return repaired.filter((F.col("PRVC") != "") & (F.col("CTY") != ""))
 
 
+def machine_provinces(loc: DataFrame, admin: DataFrame, geo: DataFrame) -> DataFrame:
+    """One (mid, province) per machine: where the device reports to be, else where the back office has it.
+
+    If a system names several provinces for a machine, the smallest text counts.
+    """
+    reported = union_repaired_locations(loc).groupBy("mid").agg(F.min("PRVC").alias("reported"))
+    names = _geo_level(geo, "province", "scene_prvc_id", "name")
+    office = admin.join(names, "scene_prvc_id").groupBy("mid").agg(F.min("name").alias("office"))
+    return reported.join(office, "mid", "full").select("mid", F.coalesce("reported", "office").alias("province"))
+
+
 def union_machine_spine(devices: DataFrame, admin: DataFrame) -> DataFrame:
     """Distinct (MID, PRDCT_TYPE) over both systems; device rows have type 2."""
     device_rows = devices.select(F.col("mid").alias("MID"), F.lit(DEVICE_PRODUCT_TYPE).alias("PRDCT_TYPE"))

@@ -9,10 +9,14 @@ rows and leaves other dates alone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import charts, features, songs
+from encore.operators.companions import songs_sung_together
+from encore.operators.machines import machine_provinces
 from encore.plans.common import DEFAULT_REPORT_DATE, output_root, sub, tables
 from encore.sinks.tables import ServingTarget, overwrite_table, publish_serving_table, replace_partition
 
@@ -120,6 +124,29 @@ def run_song_chart_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chart(spark, data_dir, "song_7")
 
 
+def run_song_chart_moves(spark: SparkSession, data_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The 7-day song chart against that of the week before, both over today's catalog."""
+    plays, docs = tables(spark, data_dir, "plays", "song_docs")
+    root = output_root(spark, "song_chart_moves")
+    dim = write_song_dimension(docs, root)
+    week_before = (features.as_date(report_date) - dt.timedelta(days=7)).isoformat()
+    now, before = (
+        write_chart(charts.song_chart_7d(write_song_features(dim, plays, day, root), day), "song_7", day, root, ServingTarget("path", sub(root, day)))
+        for day in (report_date, week_before)
+    )
+    return charts.song_chart_moves(now, before)
+
+
+def run_province_song_chart(spark: SparkSession, data_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    plays, loc, admin, geo = tables(spark, data_dir, "plays", "mac_locations", "mac_admin", "geo_names")
+    return charts.province_song_chart(plays, machine_provinces(loc, admin, geo), report_date)
+
+
+def run_songs_sung_together(spark: SparkSession, data_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    (plays,) = tables(spark, data_dir, "plays")
+    return songs_sung_together(plays, report_date)
+
+
 def run_singer_chart_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chart(spark, data_dir, "singer_7")
 

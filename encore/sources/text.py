@@ -11,11 +11,14 @@ from encore.operators.ordering import dense_sequence
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Reads text files as (log_file, line_no, line), line_no 1-based within each file.
 
-    Line numbers come from each split's start offset and the position of the
-    line within the split, so numbering needs no single-task pass over a file.
+    A file in a folder named ``log_file=<name>`` goes by that name, any other by
+    its path. Line numbers come from each split's start offset and the position
+    of the line within the split, so numbering needs no single-task pass over a
+    file.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("log_file"),
+    lines = spark.read.text(path, lineSep="\n")
+    raw = lines.select(
+        F.col("log_file" if "log_file" in lines.columns else "_metadata.file_path").alias("log_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),

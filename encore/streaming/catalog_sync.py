@@ -7,20 +7,24 @@ messages in, documents out and null messages, with in = out + null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.changes import cdc_after_images, change_feed_quality_counts
+from encore.operators.changes import cdc_after_images
 from encore.sources.topic import Topic, stream_topic
 from encore.streaming.sinks import replace_batch
 
+COUNTS_SCHEMA = "in_records bigint, out_records bigint, null_json bigint"
+
 
 def sync_batch(index_path: str, metrics_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         changes = batch.select(F.col("offset").alias("msg_offset"), F.col("key").alias("msg_key"), "value")
-        docs = cdc_after_images(changes).select("msg_offset", "source_id", "after_json")
-        replace_batch(docs, index_path, batch_id)
-        replace_batch(change_feed_quality_counts(changes), metrics_path, batch_id)
+        # Counted while the documents are written, so the batch is read once.
+        counts = Observation()
+        replace_batch(cdc_after_images(changes, counts).select("msg_offset", "source_id", "after_json"), index_path, batch_id)
+        found = batch.sparkSession.createDataFrame([counts.get], COUNTS_SCHEMA)
+        replace_batch(found.coalesce(1), metrics_path, batch_id)
 
     return run
 
@@ -44,5 +48,5 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
 
 
 def read_sync_counts(spark: SparkSession, metrics_path: str) -> DataFrame:
-    per_batch = spark.read.schema("in_records bigint, out_records bigint, null_json bigint, batch_id bigint").parquet(metrics_path)
+    per_batch = spark.read.schema(f"{COUNTS_SCHEMA}, batch_id bigint").parquet(metrics_path)
     return per_batch.agg(*[F.sum(c).alias(c) for c in ["in_records", "out_records", "null_json"]])

@@ -1,5 +1,7 @@
 """Client-log parsing, rejects and dense event ids."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from encore.operators import logs
@@ -68,3 +70,38 @@ def test_text_lines_are_numbered_per_file(spark, tmp_path):
     assert len(rows) == 600
     for r in rows:
         assert r["line"][1:] == str(r["line_no"])
+
+
+def test_backfill_accounts_for_every_line(spark, tmp_path):
+    from encore.operators.logs import PLAY_MESSAGE_TYPE
+    from encore.plans.logs import play_log_backfill
+
+    payload = '{"mid":1,"uid":1,"optrate_type":1,"consume_type":1,"play_time":1,"dur_time":1,"session_id":1,"pkg_id":1}'
+    play = f"1714435200000&h&{PLAY_MESSAGE_TYPE}&{payload}"
+    # Log lines made up for this test.
+    files = {
+        "20240429/k1.log": [play, "", play, "1&h&HEARTBEAT&{}"],
+        "20240430/k1.log": [play, play + " junk"],
+        "20240430/k2.log": [f"1&h&{PLAY_MESSAGE_TYPE}", play, "\tx"],
+        "20240428/k1.log": ["no play here"],
+    }
+
+    def write():
+        for name, lines in files.items():
+            path = tmp_path / "logs" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text("".join(line + "\n" for line in lines))
+
+    def stored(table):
+        return Counter(r.day for r in spark.read.schema("id string, day string").parquet(str(tmp_path / "out" / table)).collect())
+
+    write()
+    expected = [("20240428", 1, 1, 0, 0, 1), ("20240429", 1, 4, 2, 0, 2), ("20240430", 2, 5, 2, 2, 1)]
+    for _ in range(2):
+        counts = play_log_backfill(spark, str(tmp_path / "logs/*"), str(tmp_path / "out"))
+        assert sorted(map(tuple, counts.collect())) == expected
+        assert stored("play_index") == {"20240429": 2, "20240430": 2} and stored("play_log_rejects") == {"20240430": 2}
+    files["20240429/k1.log"] = ["no play any more"]
+    write()
+    play_log_backfill(spark, str(tmp_path / "logs/*"), str(tmp_path / "out"))
+    assert stored("play_index") == {"20240430": 2}

@@ -27,7 +27,7 @@ MAX_REPEATED_PERCENT = 50
 BUCKETS = 4096
 # Share of the trusted documents that may fall below the threshold.
 TRUSTED_BELOW = 0.002
-# Scores are counted in steps of this part of 1 before the exact threshold is looked for in one of them.
+# Parts into which the range of scores is cut while the exact threshold is looked for.
 SCORE_STEPS = 1024
 
 
@@ -111,9 +111,13 @@ def ratio_model(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     the trusted multinomial, spread as in the corpus, so an unseen bucket has no
     weight of its own.
     """
-    marked = docs.join(trusted.select("doc_id", F.lit(1).alias("t")), "doc_id", "left")
-    grams = marked.select(F.coalesce("t", F.lit(0)).alias("t"), F.explode(_grams(words_of(F.col("text")))).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("t").alias("t"))
+    def buckets_of(texts: DataFrame, name: str) -> DataFrame:
+        grams = texts.select(F.explode(_grams(words_of(F.col("text")))).alias("bucket"))
+        return grams.groupBy("bucket").agg(F.count("*").alias(name))
+
+    # Only this join moves texts. The hint keeps one plan at every size of the list of trusted documents.
+    known = docs.select("doc_id", "text").join(trusted.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+    counts = buckets_of(docs, "n").join(buckets_of(known, "t"), "bucket", "left").na.fill(0, ["t"])
     # Read twice below, so the n-grams are counted once and kept.
     counts = settled(counts, run_dir(docs.sparkSession, "quality-rules"), "buckets")
     totals = counts.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
@@ -141,50 +145,42 @@ def ratio_score(words: Column, ratios: Column) -> Column:
 def lowest_passing(scores: DataFrame, below: float) -> float:
     """The smallest ``ratio`` that at least the share ``below`` of all rows does not exceed; minus infinity for no rows.
 
-    Only counts per step, and the distinct scores of one step, leave the tasks.
+    The range that holds it is cut into steps again and again, and only the
+    counts of ``SCORE_STEPS`` steps leave the tasks each time.
     """
-
-    def reach(counted: DataFrame, key: str, rank: int) -> tuple[float, int]:
-        """The key that holds the row of this rank, and the row's rank within it."""
-        for value, n in sorted(map(tuple, counted.groupBy(key).agg(F.count("*")).collect())):
-            if rank <= n:
-                return value, rank
-            rank -= n
-        raise ValueError(f"fewer than {rank} rows")
-
-    total = scores.count()
+    total, low, high = scores.agg(F.count("*"), F.min("ratio"), F.max("ratio")).first()
     if not total:
         return float("-inf")
-    stepped = scores.select("ratio", F.floor(F.col("ratio") * SCORE_STEPS).alias("step"))
-    step, rank = reach(stepped, "step", max(1, math.ceil(below * total)))
-    return reach(stepped.where(F.col("step") == step), "ratio", rank)[0]
+    rank = max(1, math.ceil(below * total))
+    while low < high:
+        step = F.floor((F.col("ratio") - low) / (high - low) * SCORE_STEPS)
+        steps = scores.where(F.col("ratio").between(low, high)).groupBy(step.alias("step"))
+        for _, n, low, high in sorted(map(tuple, steps.agg(F.count("*"), F.min("ratio"), F.max("ratio")).collect())):
+            if rank <= n:
+                break
+            rank -= n
+    return low
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, below: float = TRUSTED_BELOW) -> DataFrame:
-    """Adds the text counts, base_failed, ratio (double) and kept to every row of ``docs(doc_id, text)``.
+    """``docs(doc_id, text)`` without the text, with the text counts, base_failed, ratio (double) and kept.
 
     ``trusted(doc_id)`` names documents known to be good; all of them are used.
     Without any, only the fixed rules decide. A null text is empty and fails.
     """
     root = run_dir(docs.sparkSession, "quality-rules")
     trusted = settled(trusted.select("doc_id").distinct(), root, "trusted")
-    texts = docs.select("doc_id", "text")
     # One number per bucket, whatever the corpus holds.
-    ratios = F.lit(np.array(ratio_model(texts, trusted).first()["ratios"]))
+    ratios = F.lit(np.array(ratio_model(docs.select("doc_id", "text"), trusted).first()["ratios"]))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    known = texts.join(trusted, "doc_id", "left_semi").withColumn("words", words_of(F.col("text")))
-    reached = known.where(F.size("words") >= MIN_WORDS).select(ratio_score(F.col("words"), ratios).alias("ratio"))
+    measured = with_text_counts(docs).withColumns({"base_failed": base_failed, "ratio": ratio_score(F.col("words"), ratios)})
+    measured = settled(measured.drop("words", "text"), root, "measured")
+    reached = measured.where(F.col("n_words") >= MIN_WORDS).select("doc_id", "ratio").join(trusted, "doc_id", "left_semi")
     # A score that some trusted document has, so that the lowest one passes where they are few.
     threshold = lowest_passing(settled(reached, root, "reached"), below)
-    return (
-        with_text_counts(docs)
-        .withColumn("base_failed", base_failed)
-        .withColumn("ratio", ratio_score(F.col("words"), ratios))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold))
-        .drop("words")
-    )
+    return measured.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

@@ -24,7 +24,10 @@ UNKNOWN = "und"
 TRAINING_DOCUMENTS = 150
 # Longer words are read in pieces of about twice this many bytes, each of which begins in the middle of the one before.
 PIECE_BYTES = 16
-REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 48 << 20
+# What a remembered word takes besides its own bytes.
+BYTES_PER_ENTRY = 160
+TEXTS_AT_ONCE = 256
 STATES = 16
 
 
@@ -154,15 +157,17 @@ class Reader:
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
+        self.size = 0
         self.sums = np.zeros((0, len(self.network.labels)), np.float32)
 
     def read(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         documents = [split_words(t) if t and any(map(str.isalpha, t)) else [] for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.size > REMEMBERED_BYTES:
             self.forget()
         new = list({w for words in documents for w in words} - self.known.keys())
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.size += sum(map(len, new)) + BYTES_PER_ENTRY * len(new)
             self.sums = np.concatenate([self.sums, self.network.word_sums(new)])
         labels, scores = [], []
         for words in documents:
@@ -205,7 +210,11 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         reader = Reader(network)
         for texts in batches:
-            labels, scores = reader.read(texts.tolist())
+            labels, scores = [], []
+            for k in range(0, len(texts), TEXTS_AT_ONCE):
+                found = reader.read(texts.iloc[k : k + TEXTS_AT_ONCE].tolist())
+                labels += found[0]
+                scores += found[1]
             yield pd.DataFrame({"lang_pred": labels, "score": scores})
 
     return docs.withColumn("language", language("text"))

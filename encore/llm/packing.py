@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from encore.llm.components import settled
+from encore.llm.shingles import few_rows
 from encore.session import run_dir
 from encore.sources.tables import read_table
 
@@ -136,7 +137,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(tokenizer_file)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = cache.encode(text or "") + end

@@ -72,7 +72,7 @@ def _hash_joined(text: np.ndarray, starts: np.ndarray, k: int) -> list[np.ndarra
 
 
 def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches small enough that their shingles take little memory."""
+    """The same rows in batches small enough that what is made of their texts takes little memory."""
     for batch in batches:
         for k in range(0, batch.num_rows, ROWS_AT_ONCE):
             yield batch.slice(k, ROWS_AT_ONCE)

@@ -7,14 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.session import run_dir
-from encore.sources.tables import read_table
+from encore.sources.schemas import SONG_DOC
+from encore.sources.tables import read_table, scan_document_index, table_path
 
 # Report date used when a job is run without one (the last day of play data).
 DEFAULT_REPORT_DATE = "2024-04-30"
 
 
+# Document indexes among the inputs; their columns must not depend on the documents at hand.
+INDEX_SCHEMAS = {"song_docs": SONG_DOC}
+
+
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
+    return [
+        scan_document_index(spark, table_path(data_dir, n), INDEX_SCHEMAS[n]) if n in INDEX_SCHEMAS else read_table(spark, data_dir, n)
+        for n in names
+    ]
 
 
 def output_root(spark: SparkSession, job: str) -> str:

@@ -29,17 +29,25 @@ def drop_null_messages(messages: DataFrame) -> DataFrame:
     return messages.filter(F.col("value").isNotNull())
 
 
-def decode_play_messages(messages: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(decoded events, rejects) from non-null message values."""
+def parse_play_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The event fields of every non-null message, with ``is_object``; ``value`` holds the message if it is a reject."""
     staged = drop_null_messages(messages).withColumn("_value", F.col("value").cast("string"))
-    staged = staged.withColumn("_is_object", is_json_object(F.col("_value")))
+    staged = staged.withColumn("is_object", is_json_object(F.col("_value")))
     raw = F.from_json(F.col("_value"), MESSAGE_SCHEMA)
     fields = [
         (payload_number(raw[n], NUMERIC_TYPES[n]) if n in NUMERIC_TYPES else raw[n]).alias(n) for n in PLAY_FIELDS
     ]
-    decoded = staged.filter(F.col("_is_object")).select(*(keep or []), *fields)
-    rejects = staged.filter(~F.col("_is_object")).select(*(keep or []), "_value").withColumnRenamed("_value", "value")
-    return decoded, rejects.withColumn("reason", F.lit("not_a_json_object"))
+    return staged.select(*(keep or []), "is_object", F.when(~F.col("is_object"), F.col("_value")).alias("value"), *fields)
+
+
+def rejected_messages(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return parsed.filter("not is_object").select(*(keep or []), "value", F.lit("not_a_json_object").alias("reason"))
+
+
+def decode_play_messages(messages: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(decoded events, rejects) from non-null message values."""
+    parsed = parse_play_messages(messages, keep)
+    return parsed.filter("is_object").select(*(keep or []), *PLAY_FIELDS), rejected_messages(parsed, keep)
 
 
 def play_message_key_value(events: DataFrame, keep: list[str] | None = None) -> DataFrame:

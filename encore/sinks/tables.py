@@ -71,9 +71,9 @@ def swap_table(df: DataFrame, location: str) -> DataFrame:
     number, _ = served_version(spark, location) or (0, "")
     folder = f"version-{number + 1}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(os.path.join(location, folder))
-    pointer = spark.createDataFrame([(number + 1, folder)], SERVED_SCHEMA).coalesce(1)
+    pointer = spark.range(0, 1, 1, 1).select(F.lit(number + 1).cast("bigint").alias("number"), F.lit(folder).alias("folder"))
     pointer.write.mode("append").parquet(os.path.join(location, "served"))
-    return read_serving_table(spark, location).select(*df.columns)
+    return read_back(df, os.path.join(location, folder))
 
 
 def read_serving_table(spark: SparkSession, location: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from encore.sources.topic import Topic
 
+ROW_GROUP_BYTES = 4 << 20
+
 
 def publish(messages: DataFrame, topic: Topic) -> None:
     """Appends messages (``offset``, ``key``, ``value``) to a topic.
@@ -22,4 +24,5 @@ def publish(messages: DataFrame, topic: Topic) -> None:
             .save()
         )
         return
-    messages.select("offset", "key", "value").write.mode("append").parquet(topic.location)
+    # Small row groups, so that several tasks can read one file of a batch.
+    messages.select("offset", "key", "value").write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(topic.location)

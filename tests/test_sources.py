@@ -17,7 +17,6 @@ def test_document_index_keeps_its_columns(spark, tmp_path):
 
 
 def test_catalog_table(spark, tmp_path):
-    spark.sql("CREATE DATABASE IF NOT EXISTS made_up")
-    spark.range(3).write.mode("overwrite").option("path", str(tmp_path / "t")).saveAsTable("made_up.machines")
-    assert scan_catalog_table(spark, "made_up", "machines").count() == 3
-    spark.sql("DROP TABLE made_up.machines")
+    spark.range(3).write.mode("overwrite").option("path", str(tmp_path / "t")).saveAsTable("default.made_up_machines")
+    assert scan_catalog_table(spark, "default", "made_up_machines").count() == 3
+    spark.sql("DROP TABLE default.made_up_machines")

@@ -8,7 +8,7 @@ song, deletes included.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from encore.functions.json_text import is_json_object
@@ -63,20 +63,23 @@ def change_feed_quality_counts(changes: DataFrame) -> DataFrame:
     return _envelope(changes).agg(*quality_counts())
 
 
+def _song_messages(changes: DataFrame) -> DataFrame:
+    """Parsed envelopes that name a song, as ``source_id``: the message key or, without one, the id in the images."""
+    song = F.coalesce(
+        "msg_key",
+        F.get_json_object("after_json", "$.source_id"),
+        F.get_json_object("value", "$.before.source_id"),
+    )
+    return _envelope(changes).filter("_is_object").withColumn("source_id", song).filter("source_id is not null")
+
+
 def latest_catalog_with_deletes(changes: DataFrame) -> DataFrame:
     """Per song, its parsed message with the greatest offset, deletes included.
 
-    The song is the message key or, without one, the id in the images.
     Envelopes are reduced with ``max_by`` per key, so each song's history
     collapses map-side before the shuffle.
     """
-    song = F.coalesce(
-        "msg_key",
-        F.get_json_object("after_json", "$.source_id"),
-        F.get_json_object("value", "$.before.source_id"),
-    )
-    env = _envelope(changes).filter("_is_object").withColumn("source_id", song).filter("source_id is not null")
-    latest = env.groupBy("source_id").agg(
+    latest = _song_messages(changes).groupBy("source_id").agg(
         F.max("msg_offset").alias("last_offset"),
         F.max_by(F.struct("op", "after_json"), "msg_offset").alias("_last"),
     )
@@ -85,6 +88,29 @@ def latest_catalog_with_deletes(changes: DataFrame) -> DataFrame:
     )
 
 
+def song_versions(changes: DataFrame) -> DataFrame:
+    """Every version of every song with the time it was valid, and whether a later message ``ended`` it.
+
+    Each message but a delete starts a version, and the song's next message ends
+    it. Only offsets and times are put in order per song; the images join by offset.
+    """
+    messages = _song_messages(changes)
+    committed = F.timestamp_millis(F.get_json_object("value", "$.source.ts_ms").try_cast("bigint"))
+    slim = messages.select("source_id", "msg_offset", (~F.col("op").eqNullSafe("d")).alias("starts"), committed.alias("valid_from"))
+    by_offset = Window.partitionBy("source_id").orderBy("msg_offset")
+    so_far = by_offset.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = slim.select(
+        "source_id",
+        F.count_if("starts").over(so_far).cast("int").alias("version"),
+        "msg_offset",
+        "valid_from",
+        F.lead("valid_from").over(by_offset).alias("valid_to"),
+        F.lead("msg_offset").over(by_offset).isNotNull().alias("ended"),
+        "starts",
+    ).filter("starts")
+    return versions.drop("starts").join(messages.select("msg_offset", "after_json"), "msg_offset")
+
+
 def images_as_documents(images: DataFrame, id_col: str = "source_id") -> DataFrame:
     """Reads after-image JSON as raw song document fields (missing fields NULL)."""
     return images.select(

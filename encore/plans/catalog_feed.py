@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import changes
 from encore.operators.songs import SONG_DIMENSION_COLUMNS, song_dimension
+from encore.operators.statements import licensor_play_statement
 from encore.plans.common import output_root, sub, tables
 from encore.sinks.tables import overwrite_table
 
@@ -54,3 +55,20 @@ def run_catalog_to_song_dimension(spark: SparkSession, data_dir: str) -> DataFra
     root = output_root(spark, "catalog_to_song_dimension")
     current = write_current_catalog(feed, sub(root, "current_catalog"))
     return overwrite_table(catalog_song_dimension(current), sub(root, "song_dimension"))
+
+
+def write_song_history(changes_df: DataFrame, path: str) -> DataFrame:
+    """Replaces the table of song versions and returns it read back."""
+    return overwrite_table(changes.song_versions(changes_df), path)
+
+
+def run_song_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    (feed,) = tables(spark, data_dir, "song_changes")
+    history = write_song_history(feed, sub(output_root(spark, "song_catalog_history"), "song_versions"))
+    return history.select("source_id", "version", "msg_offset", "valid_from", "valid_to", "after_json")
+
+
+def run_licensor_play_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    plays, feed = tables(spark, data_dir, "plays", "song_changes")
+    history = write_song_history(feed, sub(output_root(spark, "licensor_play_statement"), "song_versions"))
+    return licensor_play_statement(plays, history)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import charts, features, songs
-from encore.operators.companions import songs_sung_together
+from encore.operators.companions import songs_for_users, songs_sung_together
 from encore.operators.machines import machine_provinces
 from encore.plans.common import DEFAULT_REPORT_DATE, output_root, sub, tables
 from encore.sinks.tables import ServingTarget, overwrite_table, publish_serving_table, replace_partition
@@ -147,6 +147,11 @@ def run_songs_sung_together(spark: SparkSession, data_dir: str, report_date: str
     return songs_sung_together(plays, report_date)
 
 
+def run_songs_for_users(spark: SparkSession, data_dir: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+    (plays,) = tables(spark, data_dir, "plays")
+    return songs_for_users(plays, report_date)
+
+
 def run_singer_chart_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chart(spark, data_dir, "singer_7")
 

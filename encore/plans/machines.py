@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.operators import activity
 from encore.operators import machines as m
 from encore.plans.common import DEFAULT_REPORT_DATE, output_root, sub, tables
 from encore.sinks.tables import ServingTarget, overwrite_table, publish_serving_table, read_serving_table
@@ -106,3 +107,12 @@ def run_reconcile_machine_attributes(spark: SparkSession, data_dir: str) -> Data
 def run_kiosk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     plays, dev, admin, loc = tables(spark, data_dir, "plays", "mac_devices", "mac_admin", "mac_locations")
     return m.kiosk_usage(plays, dev, admin, loc, DEFAULT_REPORT_DATE)
+
+
+def run_kiosk_busy_periods(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return activity.kiosk_busy_periods(tables(spark, data_dir, "plays")[0], gap_minutes)
+
+
+def run_kiosk_play_forecast(spark: SparkSession, data_dir: str, report_date: str = "2024-04-23") -> DataFrame:
+    """The week after ``report_date``; by default the last week of the play data, so forecasts can be held against it."""
+    return activity.kiosk_play_forecast(tables(spark, data_dir, "plays")[0], report_date)

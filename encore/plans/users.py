@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import users
+from encore.operators.activity import active_users_by_day
 from encore.plans.common import output_root, sub, tables
 from encore.sinks.tables import ServingTarget, overwrite_table, publish_serving_table
 
@@ -75,3 +76,7 @@ def run_serving_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_login_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.login_retention(tables(spark, data_dir, "user_logins")[0])
+
+
+def run_active_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return active_users_by_day(*tables(spark, data_dir, "plays", "user_logins"))

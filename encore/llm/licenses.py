@@ -1,45 +1,62 @@
-"""Licence notices in whole texts, found through a positional index of rare licence words.
+"""Licences in whole texts, found through a positional index of rare licence words.
 
 Naming phrases ("mit license") are counted wherever their words stand together.
-Longer notices are found by template: every occurrence of a template's rarest
-words, by their document frequency over the corpus, is looked up in its
-postings, a template is a candidate where several of them lie at one relative
-position, and its mandatory phrase must then stand in the text. Each template
-has its own words, so notices in one text do not displace one another.
-Everything is a DataFrame expression.
+Licence texts are found by passage: every occurrence of a passage's rarest words,
+by their document frequency over the corpus, is looked up in its postings. A
+passage is found where most of them lie at one relative position. The passage
+that grants the licence must be found, and its key phrase must stand in the text
+word by word, so prose that only names or quotes a licence gets no label for it.
+Each passage has its own words, so licences in one text do not displace one
+another. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import settled
+from encore.llm.licence_texts import LICENCES
 from encore.llm.quality_rules import let
 from encore.session import run_dir
 from encore.sources.tables import read_table
 
 # Phrases that name a licence, with the label each gives.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Opening words of common licence notices: label, notice, and the phrase it must contain.
-TEMPLATES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files to deal in the software without restriction", "permission is hereby granted free of charge"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "distribute this software for any purpose"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at", "except in compliance with the license"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", "gnu general public license"),
-    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license", "gnu lesser general public license"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
-    ("cc-by", "this work is licensed under a creative commons attribution international license", "creative commons attribution"),
-    ("cc-by-nc", "licensed under cc by nc", "cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa", "cc by sa"),
-    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
-]
-# Words a template is looked up by.
+# Words a passage is looked up by, and the share of them that must lie in place.
 RAREST_WORDS = 8
+FOUND_SHARE = 0.7
+# Words inserted or left out may shift a passage's words against each other by up to this many places.
+SHIFT = 4
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# One of these words stands in every naming phrase and every mandatory phrase.
-ANCHORS = sorted({"license", "permission", "purpose", "redistribution", "commons", "cc", "unencumbered"})
+# One of these words stands in every naming phrase and every key phrase.
+ANCHORS = ["license", "restriction", "purpose", "redistribution", "misrepresented", "commons", "cc", "unencumbered"]
+
+
+def _words(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+class Passage(NamedTuple):
+    licence: int
+    label: str
+    words: list[str]
+    phrase: str | None  # the licence's key phrase, where this passage holds it
+
+
+def _passages() -> list[Passage]:
+    found = []
+    for i, (label, phrase, text) in enumerate(LICENCES):
+        for line in text.splitlines():
+            words = _words(line)
+            found.append(Passage(i, label, words, phrase if f" {phrase} " in f" {' '.join(words)} " else None))
+    return found
+
+
+PASSAGES = _passages()
 
 
 def _lower(text: Column) -> Column:
@@ -47,19 +64,12 @@ def _lower(text: Column) -> Column:
 
 
 def rarest_postings(frequency: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(word, template, place) of the words each template is looked up by, given the documents each word occurs in.
-
-    The two rarest words of the mandatory phrase come first, so every text with
-    the phrase is a candidate; the others are the rarest of the whole notice.
-    """
+    """(word, passage, place) of the words each passage is looked up by, given the documents each word occurs in."""
     rows = []
-    for t, (_, notice, phrase) in enumerate(TEMPLATES):
-
-        def by_rarity(text: str) -> list[str]:
-            return sorted(set(text.split()) & frequency.keys(), key=lambda w: (frequency[w], w))
-
-        chosen = list(dict.fromkeys(by_rarity(phrase)[:2] + by_rarity(notice)))[:RAREST_WORDS]
-        rows += [(w, t, i) for i, w in enumerate(notice.split()) if w in chosen]
+    for p, passage in enumerate(PASSAGES):
+        known = sorted(set(passage.words) & frequency.keys(), key=lambda w: (frequency[w], w))
+        chosen = known[:RAREST_WORDS]
+        rows += [(w, p, i) for i, w in enumerate(passage.words) if w in chosen]
     return rows
 
 
@@ -85,10 +95,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     A-Z are lower-cased and words are runs of letters, digits and non-ASCII
     characters. ``score`` is 1 for a text that names a licence, else the largest
-    share of a template's rare words found in place. A null text is empty.
+    share of the rare words of one licence it holds that lie in place. A null text is empty.
     """
     spark = docs.sparkSession
-    vocabulary = F.array(*map(F.lit, sorted({w for _, notice, _ in TEMPLATES for w in notice.split()})))
+    vocabulary = F.array(*map(F.lit, sorted({w for p in PASSAGES for w in p.words})))
     words = F.array_remove(F.split(_lower(F.coalesce("text", F.lit(""))), BREAKS), "")
     counted = docs.select("doc_id", words.alias("words"))
     counted = counted.select("doc_id", F.size("words").cast("long").alias("n_words"), "words", F.array_intersect("words", vocabulary).alias("known"))
@@ -97,29 +107,39 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     counted = counted.withColumn("named", _named(F.col("words"))).withColumn("row", F.monotonically_increasing_id())
     counted = settled(counted, run_dir(spark, "licences"), "words")
 
-    # At most one row per template word.
+    # At most one row per word of the licence texts.
     frequency = counted.select(F.explode("known").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
-    postings = spark.createDataFrame(rarest_postings({r["word"]: r["n"] for r in frequency}), "word string, template int, place int")
+    postings = spark.createDataFrame(rarest_postings({r["word"]: r["n"] for r in frequency}), "word string, passage int, place int")
     held = counted.where(F.size("words") > 0)
+    # Overlapping stretches of relative positions, so words shifted a little still meet in one.
+    stretch = F.floor((F.col("at") - F.col("place")) / SHIFT)
     aligned = (
         held.select("row", F.posexplode("words").alias("at", "word"))
         .join(F.broadcast(postings), "word")
-        .groupBy("row", "template", (F.col("at") - F.col("place")).alias("start"))
+        .select("row", "passage", "word", F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+        .groupBy("row", "passage", "stretch")
         .agg(F.count_distinct("word").alias("n"))
-        .groupBy("row", "template")
+        .groupBy("row", "passage")
         .agg(F.max("n").alias("n"))
-        .where("n >= 2")
     )
-    templates = spark.createDataFrame(
-        [(t, label, f" {phrase} ", min(RAREST_WORDS, len(set(notice.split())))) for t, (label, notice, phrase) in enumerate(TEMPLATES)],
-        "template int, label string, phrase string, most int",
+    sizes = [min(RAREST_WORDS, len(set(p.words))) for p in PASSAGES]
+    whole = [sum(size for size, other in zip(sizes, PASSAGES) if other.licence == p.licence) for p in PASSAGES]
+    passages = spark.createDataFrame(
+        [(i, p.licence, p.label, p.phrase and f" {p.phrase} ", sizes[i], whole[i]) for i, p in enumerate(PASSAGES)],
+        "passage int, licence int, label string, phrase string, size int, whole int",
+    )
+    found = (
+        aligned.join(F.broadcast(passages), "passage")
+        .where(F.col("n") >= FOUND_SHARE * F.col("size"))
+        .groupBy("row", "licence", "label")
+        .agg(F.max("phrase").alias("phrase"), (F.sum("n") / F.max("whole")).alias("share"))
+        .where("phrase is not null")
     )
     noticed = (
-        aligned.join(F.broadcast(templates), "template")
-        .join(held.select("row", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("joined")), "row")
+        found.join(held.select("row", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("joined")), "row")
         .where(F.contains("joined", "phrase"))
         .groupBy("row")
-        .agg(F.collect_set("label").alias("noticed"), F.max(F.least(F.lit(1.0), F.col("n") / F.col("most"))).alias("share"))
+        .agg(F.collect_set("label").alias("noticed"), F.max("share").alias("share"))
     )
     base = F.array_distinct("named.label")
     every = F.array_union(base, F.coalesce("noticed", F.array().cast("array<string>")))

@@ -64,10 +64,15 @@ def _lower(text: Column) -> Column:
 
 
 def rarest_postings(frequency: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(word, passage, place) of the words each passage is looked up by, given the documents each word occurs in."""
+    """(word, passage, place) of the words each passage is looked up by, given the documents each word occurs in.
+
+    A passage whose words mostly occur nowhere stands in no document and has no postings.
+    """
     rows = []
     for p, passage in enumerate(PASSAGES):
         known = sorted(set(passage.words) & frequency.keys(), key=lambda w: (frequency[w], w))
+        if len(known) < FOUND_SHARE * len(set(passage.words)):
+            continue
         chosen = known[:RAREST_WORDS]
         rows += [(w, p, i) for i, w in enumerate(passage.words) if w in chosen]
     return rows

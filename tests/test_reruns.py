@@ -71,3 +71,23 @@ def test_archive_keeps_every_message_or_its_reject(spark, tmp_path):
     assert sorted((r.id, r.date) for r in archived.collect()) == [("a", "20240430-10"), ("b", None)]
     rejects = spark.read.parquet(str(tmp_path / "archive_rejects"))
     assert [(r.offset, r.value, r.reason) for r in rejects.collect()] == [(3, '{"id":', "not_a_json_object")]
+
+
+def test_busy_hours_get_more_writers(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    busy, quiet = "2024-04-30 10:00:00", "2024-04-30 11:00:00"
+    times = F.when(F.col("id") < 10, quiet).otherwise(busy)
+    values = F.to_json(F.struct(F.sha2(F.col("id").cast("string"), 256).alias("id"), times.alias("datetimes")))
+    rows = spark.range(20_000).select(F.col("id").alias("offset"), F.lit(None).cast("string").alias("key"), values.alias("value"))
+    topic = Topic("path", str(tmp_path / "topic"))
+    publish(rows, topic)
+    spark.conf.set(size, "100k")
+    try:
+        archived = read_archive(spark, archive_topic(spark, topic, str(tmp_path)))
+    finally:
+        spark.conf.set(size, before)
+    files = archived.withColumn("file", F.input_file_name()).groupBy("date").agg(F.count_distinct("file").alias("files"), F.count("*").alias("n"))
+    got = {r.date: (r.files, r.n) for r in files.collect()}
+    assert got["20240430-11"] == (1, 10) and got["20240430-10"][1] == 19_990
+    assert got["20240430-10"][0] > 4, got

@@ -56,3 +56,10 @@ def test_every_message_is_archived_or_quarantined(spark, tmp_path):
     }
     assert sorted(map(tuple, kept.collect())) == sorted(expected)
     assert read_archive(spark, str(tmp_path / "archive")).count() == 2 * len(OBJECTS)
+
+
+def test_a_message_is_parsed_once(spark):
+    messages = spark.createDataFrame([('{"id": "a", "mid": "3e1"}',)], "value string")
+    events, _ = decode_play_messages(messages)
+    assert events.first().mid == 30
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

@@ -3,8 +3,10 @@
 1. Each document's smallest shingle hashes go into a token table. Two similar
    documents must share a known number of them, so a document that shares too
    few with any other drops out, and with it nearly all of the corpus.
-2. The few left are grouped by the rarest tokens they share and dealt into
-   blocks of bounded size.
+2. The few left are counted pair by pair: two of them belong to one family if
+   they share enough tokens with each other, not just with anybody. Tokens with
+   many holders are not paired; they tie all documents that could be similar by
+   such tokens alone. Families are dealt into blocks of bounded size.
 3. In each pair of blocks a T-occurrence search (DivideSkip) over an inverted
    index finds every document that reaches the overlap the similarity needs.
 """
@@ -27,6 +29,8 @@ from encore.sources.tables import read_table
 
 PERCENT = 75
 BLOCK_SHINGLES = 1 << 20
+# Documents per token up to which all their pairs are counted.
+PAIRED_HOLDERS = 32
 # Weight of a binary probe against a merge step when lists are called long.
 PROBE_COST = 0.0085
 
@@ -36,9 +40,12 @@ def _least_overlap(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def _spare(n: int) -> int:
-    """Tokens beyond the first that two prefixes must share; grows with the set, so larger prefixes filter harder."""
-    return n // 16
+def _spare(n: int, percent: int) -> int:
+    """Tokens beyond the first that two prefixes must share; grows with the set, so larger prefixes filter harder.
+
+    Small sets get more than their share, as one common phrase would otherwise make any two of them suspect.
+    """
+    return max(n // 16, min(24, _least_overlap(n, percent) - 1))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,9 +67,9 @@ def _prefixes(percent: int):
             for own in shingle_sets(batch["text"]):
                 n = len(own)
                 least = _least_overlap(n, percent)
-                parts.append(own[: n - least + 1 + _spare(n)])
+                parts.append(own[: n - least + 1 + _spare(n, percent)])
                 # The smallest possible partner has `least` shingles, and its prefix allows for no more.
-                need.append(1 + _spare(least))
+                need.append(1 + _spare(least, percent))
             ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
             flat = np.concatenate([*parts, np.zeros(0, np.uint64)]).view(np.int64)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
@@ -174,6 +181,47 @@ def _search_blocks(percent: int):
     return search
 
 
+def similar_families(suspects: DataFrame, root: str, paired_holders: int = PAIRED_HOLDERS) -> DataFrame:
+    """(doc_id, family) over ``suspects(doc_id, need, token)``; documents that share ``need`` tokens are in one family.
+
+    A token of few documents counts for each pair of them. Of two similar
+    documents, either some shared token has few holders, so their pair is
+    counted, or all have many; then the rarest is not among the last
+    ``need - 1`` such tokens of either, and ties both to its first holder.
+    """
+    holders = suspects.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = (
+        suspects.join(holders, "token")
+        .groupBy("doc_id")
+        .agg(F.min("need").alias("need"), F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
+        .where(F.size("shared") >= F.col("need"))
+        .select(
+            "doc_id",
+            "need",
+            F.filter("shared", lambda t: t["holders"] <= paired_holders)["token"].alias("rare"),
+            F.filter("shared", lambda t: t["holders"] > paired_holders)["token"].alias("common"),
+        )
+    )
+    shared = settled(shared, root, "shared")
+    # What common tokens may add to a pair's count is taken off beforehand.
+    rare = shared.select("doc_id", (F.col("need") - F.size("common")).alias("need"), F.explode("rare").alias("token"))
+    other = rare.select("token", F.col("doc_id").alias("b"), F.col("need").alias("need_b"))
+    pairs = (
+        rare.join(other, "token")
+        .where(F.col("doc_id") < F.col("b"))
+        .groupBy(F.col("doc_id").alias("a"), "b")
+        .agg(F.count("*").alias("n"), F.max(F.greatest("need", "need_b")).alias("need"))
+        .where("n >= need")
+        .select("a", "b")
+    )
+    common = shared.where(F.size("common") >= F.col("need")).select(
+        "doc_id", F.explode(F.slice("common", F.lit(1), F.size("common") - F.col("need") + 1)).alias("token")
+    )
+    firsts = common.groupBy("token").agg(F.min("doc_id").alias("first"))
+    ties = common.join(firsts, "token").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    return connected_components(pairs.unionByName(ties)).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs(doc_id, text)``.
 
@@ -192,22 +240,15 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     prefixes = docs.mapInArrow(_prefixes(percent), "doc_id long, need int, tokens array<long>")
     postings = prefixes.select("doc_id", "need", F.explode("tokens").alias("token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    # Any partner shares `need` of a document's tokens, so the rarest of them is not among its last `need - 1`.
-    rarest = F.slice(F.sort_array("shared"), F.lit(1), F.size("shared") - F.col("need") + 1)
     suspects = (
         postings.join(shared, "token")
         .groupBy("doc_id")
-        .agg(F.min("need").alias("need"), F.collect_list(F.struct("holders", "token")).alias("shared"))
-        .where(F.size("shared") >= F.col("need"))
-        .select("doc_id", F.explode(rarest["token"]).alias("token"))
-        .join(members.select("doc_id", "leader"), "doc_id")
-        .select("leader", "token")
-        .distinct()
+        .agg(F.min("need").alias("need"), F.collect_list("token").alias("tokens"))
+        .where(F.size("tokens") >= F.col("need"))
+        .join(members.where("doc_id = leader").select("doc_id"), "doc_id")
+        .select("doc_id", "need", F.explode("tokens").alias("token"))
     )
-    suspects = settled(suspects, root, "suspects")
-    firsts = suspects.groupBy("token").agg(F.min("leader").alias("first"), F.count("*").alias("n")).where("n > 1")
-    ties = suspects.join(firsts, "token").select(F.col("leader").alias("a"), F.col("first").alias("b")).distinct()
-    families = connected_components(ties).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
+    families = similar_families(settled(suspects, root, "suspects"), root)
     chosen = families.join(members.where("doc_id = leader"), "doc_id")
     sizes = (
         chosen.groupBy("family")

@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow as pa
 
 from encore.llm import jaccard_join
-from encore.llm.jaccard_join import drop_similar, merge_skip, similar_documents
+from encore.llm.jaccard_join import drop_similar, merge_skip, similar_documents, similar_families
 from encore.llm.shingles import shingle_sets
 
 
@@ -81,3 +81,13 @@ def test_groups_equal_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_one_common_phrase_does_not_join_families(spark, tmp_path):
+    # Pairs of documents with ten tokens in common; each pair shares one more token with the next pair.
+    rows = [(2 * k + side, 5, t) for k in range(30) for side in (0, 1) for t in [*range(100 * k, 100 * k + 10), 100 * k + 50, 100 * k + 150]]
+    # Fifty documents with common tokens only.
+    rows += [(100 + d, 5, -t) for d in range(50) for t in range(1, 8)]
+    suspects = spark.createDataFrame(rows, "doc_id long, need int, token long")
+    got = {r.doc_id: r.family for r in similar_families(suspects, str(tmp_path / "families")).collect()}
+    assert got == {d: d - d % 2 for d in range(60)} | {100 + d: 100 for d in range(50)}

@@ -1,10 +1,12 @@
 """Companion songs, chart moves and province charts, by brute force or worked by hand."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
+from encore.operators import companions
 from encore.operators.charts import province_song_chart, song_chart_moves
 from encore.operators.companions import songs_sung_together, sung_pairs
 from encore.operators.machines import machine_provinces
@@ -68,3 +70,11 @@ def test_province_chart(spark):
     assert sorted(map(tuple, chart.collect()), key=str) == sorted(
         [("湖南", 1, "a", "A", 4, 2), ("湖南", 2, "b", "B1", 2, 1), (None, 1, "a", "A", 2, 1)], key=str
     )
+
+
+def test_pairs_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(companions, "ROWS_PER_TASK", 50)
+    sung = spark.range(60).selectExpr("7L as uid", "concat('s', id) as songid")
+    pairs = sung_pairs(sung, 4)
+    assert re.search(r"RepartitionByExpression \[.*\], 72\b", pairs._jdf.queryExecution().optimizedPlan().toString())
+    assert pairs.count() == 60 * 59 // 2

@@ -7,15 +7,13 @@
    they share enough tokens with each other, not just with anybody. Tokens with
    many holders are not paired; they tie all documents that could be similar by
    such tokens alone. Families are dealt into blocks of bounded size.
-3. In each pair of blocks a T-occurrence search (DivideSkip) over an inverted
-   index finds every document that reaches the overlap the similarity needs.
+3. In each pair of blocks a T-occurrence search over an inverted index finds
+   every document that reaches the overlap the similarity needs.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +29,6 @@ PERCENT = 75
 BLOCK_SHINGLES = 1 << 20
 # Documents per token up to which all their pairs are counted.
 PAIRED_HOLDERS = 32
-# Weight of a binary probe against a merge step when lists are called long.
-PROBE_COST = 0.0085
 
 
 def _least_overlap(n: int, percent: int) -> int:
@@ -84,45 +80,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"], "family": batch["family"], "blocks": batch["blocks"], "tokens": sets})
 
 
-def merge_skip(lists: list[list[int]], least: int) -> tuple[list[int], list[int]]:
-    """Values standing in at least ``least`` of the ascending ``lists``, and in how many.
-
-    A heap holds the next value of every list. Where the smallest stands in too
-    few lists, ``least - 1`` lists jump to the next value that could still do.
-    """
-    n, found, counts = len(lists), [], []
-    at = [0] * n
-    heap = [own[0] * n + k for k, own in enumerate(lists)]
-    heapify(heap)
-    while len(heap) >= least:
-        value, taken = heap[0] // n, []
-        while heap and heap[0] // n == value:
-            taken.append(heappop(heap) % n)
-        goal = value + 1
-        if len(taken) >= least:
-            found.append(value)
-            counts.append(len(taken))
-        else:
-            while heap and len(taken) < least - 1:
-                taken.append(heappop(heap) % n)
-            if not heap:
-                break
-            goal = heap[0] // n
-        for k in taken:
-            at[k] = bisect_left(lists[k], goal, at[k])
-            if at[k] < len(lists[k]):
-                heappush(heap, lists[k][at[k]] * n + k)
-    return found, counts
+def merge_skip(lists: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values standing in at least ``least`` of the ascending ``lists``, and in how many; those in fewer are skipped."""
+    counts = np.bincount(np.concatenate(lists))
+    found = np.flatnonzero(counts >= least)
+    return found, counts[found]
 
 
 def t_occurrence_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of a root it is linked with, over links of Jaccard >= percent / 100.
 
-    For one query set the inverted lists of its tokens are divided: the short
-    ones are merged through a heap, and only sets that could still reach the
-    required overlap are looked up in the long ones by binary search. Sets
-    already in the first query's group need no query of their own, because any
-    set outside that group is itself a query against all.
+    For one query set the inverted lists of its tokens are merged by counting,
+    which costs no more than reading all tokens of ``sets`` once, however alike
+    the sets are. Sets already in the first query's group need no query of their
+    own, because any set outside that group is itself a query against all.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -147,22 +118,7 @@ def t_occurrence_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         if x != pivot and root(x) == root(pivot):
             continue
         own = np.searchsorted(values, sets[x])
-        own = own[np.argsort(lengths[own], kind="stable")]
-        least = _least_overlap(len(own), percent)
-        n_long = min(least - 1, int(least / (PROBE_COST * np.log2(lengths[own[-1]]) + 1)))
-        short, long = own[: len(own) - n_long], own[len(own) - n_long :]
-        short = short[lengths[short] > 1]
-        if not len(short):
-            continue
-        near, count = map(np.array, merge_skip([owner[heads[t] : ends[t]].tolist() for t in short], max(1, least - n_long)))
-        if not len(near):
-            continue
-        fits = (near != x) & (sizes[near] * 100 >= len(own) * percent) & (len(own) * 100 >= sizes[near] * percent)
-        near, count = near[fits], count[fits]
-        for t in long if len(near) else ():
-            hits = owner[heads[t] : ends[t]]
-            at = np.minimum(np.searchsorted(hits, near), len(hits) - 1)
-            count += hits[at] == near
+        near, count = merge_skip([owner[heads[t] : ends[t]] for t in own], _least_overlap(len(own), percent))
         for y in near[100 * count >= percent * (len(own) + sizes[near] - count)]:
             a, b = root(x), root(int(y))
             roots[max(a, b)] = min(a, b)

@@ -1,7 +1,9 @@
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from encore.llm import jaccard_join
@@ -67,6 +69,19 @@ def test_merge_skip_equals_counting():
         assert list(zip(*merge_skip(lists, least))) == sorted((v, n) for v, n in held.items() if n >= least)
 
 
+def test_merging_long_lists_costs_little_more_than_reading_them():
+    pick = np.random.default_rng(5)
+    lists = [np.flatnonzero(pick.random(4000) < 0.5) for _ in range(300)]
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    sorting = min(seconds(lambda: np.sort(np.concatenate(lists), kind="heapsort")) for _ in range(3))
+    assert min(seconds(lambda: merge_skip(lists, 150)) for _ in range(3)) < sorting
+
+
 def test_groups_equal_brute_force(spark, monkeypatch):
     rows = made_up_documents()
     table = spark.createDataFrame([(i, t, 1, "z") for i, t in rows], "doc_id long, text string, need int, family string")

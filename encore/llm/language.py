@@ -28,6 +28,8 @@ REMEMBERED_BYTES = 48 << 20
 # What a remembered word takes besides its own bytes.
 BYTES_PER_ENTRY = 160
 TEXTS_AT_ONCE = 256
+# Words the network reads side by side; few enough that their states stay in the processor's cache.
+WORDS_AT_ONCE = 512
 STATES = 16
 
 
@@ -57,8 +59,8 @@ class ByteNetwork:
         self.weights["bias"] = np.zeros((1, len(labels)))
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
 
-    def _read(self, way: str, text: np.ndarray, mask: np.ndarray):
-        """States after each position; padding leaves the state as it is."""
+    def _read(self, way: str, text: np.ndarray, mask: np.ndarray, training: bool):
+        """States after each position; padding leaves the state as it is. Only training needs the gates as well."""
         h = np.zeros((text.shape[1], STATES), np.float32)
         u, states, gates = self.weights[f"{way}_state"], np.empty((*text.shape, STATES), np.float32), []
         for t in range(len(text)) if way == "on" else range(len(text) - 1, -1, -1):
@@ -66,14 +68,15 @@ class ByteNetwork:
             zr = _sigmoid(x[:, : 2 * STATES] + h @ u[:, : 2 * STATES])
             z, r = zr[:, :STATES] * mask[t][:, None], zr[:, STATES:]
             new = np.tanh(x[:, 2 * STATES :] + (r * h) @ u[:, 2 * STATES :])
-            gates.append((t, h, z, r, new, zr[:, :STATES]))
+            if training:
+                gates.append((t, h, z, r, new, zr[:, :STATES]))
             h = h + z * (new - h)
             states[t] = h
         return states, gates
 
-    def positions(self, text: np.ndarray, mask: np.ndarray):
-        on, on_gates = self._read("on", text, mask)
-        back, back_gates = self._read("back", text, mask)
+    def positions(self, text: np.ndarray, mask: np.ndarray, training: bool = False):
+        on, on_gates = self._read("on", text, mask, training)
+        back, back_gates = self._read("back", text, mask, training)
         states = np.concatenate([on, back], axis=2)
         scores = states @ self.weights["out"] + self.weights["bias"]
         scores = np.exp(scores - scores.max(axis=2, keepdims=True))
@@ -81,7 +84,7 @@ class ByteNetwork:
 
     def gradients(self, text: np.ndarray, mask: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy over real positions, by back-propagation through time."""
-        chances, states, gates = self.positions(text, mask)
+        chances, states, gates = self.positions(text, mask, training=True)
         error = chances
         error[:, np.arange(text.shape[1]), target] -= 1
         error *= (mask / mask.sum())[:, :, None]
@@ -121,8 +124,8 @@ class ByteNetwork:
         """Per word the sum of its positions' probabilities, one column per language; rows sum to the positions."""
         out = np.empty((len(words), len(self.labels)), np.float32)
         order = sorted(range(len(words)), key=lambda i: len(words[i]))
-        for k in range(0, len(order), 2048):
-            at = order[k : k + 2048]
+        for k in range(0, len(order), WORDS_AT_ONCE):
+            at = order[k : k + WORDS_AT_ONCE]
             text, mask = padded([words[i] for i in at])
             out[at] = (self.positions(text, mask)[0] * mask[:, :, None]).sum(axis=0)
         return out

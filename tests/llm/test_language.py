@@ -65,3 +65,11 @@ def test_scripts_without_spaces(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = identify_languages(docs.where("doc_id >= 80"), train_language_model(docs.where("doc_id < 80"))).collect()
     assert len(found) == 40 and sum(r.language.lang_pred == r.lang for r in found) >= 38
+
+
+def test_prediction_keeps_no_gates():
+    network = ByteNetwork(["en", "fr"])
+    text, mask = padded([b"word", b"mot"])
+    chances, _, gates = network.positions(text, mask)
+    assert chances.shape == (6, 2, 2)
+    assert gates == {"on": [], "back": []}

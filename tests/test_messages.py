@@ -4,8 +4,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from encore.functions.json_text import is_json_object
-from encore.operators.logs import PLAY_MESSAGE_TYPE, parse_play_payloads
+from encore.functions.json_text import is_json_object, parsed_json_object
+from encore.operators.logs import PLAY_MESSAGE_TYPE, parse_play_payloads, payload_digits, payload_number
 from encore.operators.messages import decode_play_messages
 from encore.plans.streams import quarantine_log_messages
 from encore.streaming.archive import read_archive
@@ -63,3 +63,20 @@ def test_a_message_is_parsed_once(spark):
     events, _ = decode_play_messages(messages)
     assert events.first().mid == 30
     assert events._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_one_reading_checks_and_parses_a_message(spark):
+    # Made-up messages: whole objects, objects followed by other text, and a false mark of the end.
+    values = ['{"a":"x"}', ' {"a":{"b":1}} ', '{"a":"x"},{"a":"y"}', '{"a":"x"}]', '{"a":"x"},{"_mark":"0"}]', "null", "{'a':'x'}", '{"a":NaN}', '{"a":"']
+    rows = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k int, v string")
+    got = rows.select("k", F.explode(parsed_json_object(F.col("v"), ["a"])).alias("p"), is_json_object(F.col("v")).alias("whole")).orderBy("k").collect()
+    assert [r.p.is_object for r in got] == [r.whole for r in got] == [True, True, False, False, False, False, True, False, False]
+    assert [r.p.fields.a for r in got if r.whole] == ["x", '{"b":1}', "x"]
+
+
+def test_plain_digits_and_other_notations_agree(spark):
+    texts = ["0", "7", "-7", "007", "123456789012345678", "1234567890123456789", "3e1", "3.5", "5\n", " 5", "", "x", None]
+    rows = spark.createDataFrame([(texts,)], "t array<string>")
+    digits = rows.select(payload_digits(F.col("t"))).first()[0]
+    one_by_one = rows.select(F.explode("t").alias("t")).select(payload_number(F.col("t"), "string")).collect()
+    assert digits == [r[0] for r in one_by_one]

@@ -80,3 +80,24 @@ def test_plain_digits_and_other_notations_agree(spark):
     digits = rows.select(payload_digits(F.col("t"))).first()[0]
     one_by_one = rows.select(F.explode("t").alias("t")).select(payload_number(F.col("t"), "string")).collect()
     assert digits == [r[0] for r in one_by_one]
+
+
+def test_numbers_of_a_message_follow_one_rule(spark):
+    # Made-up numbers, quoted or not: alone in a message of digits, and beside a number in another notation.
+    texts = ["0", "7", "-7", '"007"', '"1,2"', '""', '" 5"', "3e1", "3.5", "2147483648", "9223372036854775808", "null"]
+    expected = [0, 7, -7, 7, None, None, None, 30, None, None, None, None]
+    for other, uid in (("8", 8), ("8.0", 8)):
+        values = [f'{{"play_time": {t}, "uid": {other}}}' for t in texts]
+        messages = spark.createDataFrame(list(enumerate(values)), "offset long, value string")
+        decoded, rejects = decode_play_messages(messages, keep=["offset"])
+        assert [(r.play_time, r.uid) for r in decoded.orderBy("offset").collect()] == [(e, uid) for e in expected]
+        assert rejects.count() == 0
+
+
+def test_messages_are_neither_hashed_nor_parsed_for_rejects(spark):
+    # Made-up messages; the second is cut short.
+    messages = spark.createDataFrame([('{"id": "a"}',), ('{"id": ',)], "value string")
+    events, rejects = decode_play_messages(messages)
+    assert ([r.id for r in events.collect()], [r.value for r in rejects.collect()]) == (["a"], ['{"id": '])
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (events, rejects)]
+    assert not any("sha2" in p for p in plans) and "from_json" not in plans[1]

play_log_backfill: lines are numbered only where their numbers are used

Symptom: The backfill of client logs read its text files six times: twice each to find the days, to parse the play lines and to count all lines.
Evidence: Short run of the profiler on 42,198 log lines: 405,211 rows read, 13 MB shuffled, 15 exchanges, 5 broadcast joins. The plans for days and counts still held the join that numbers lines, though neither uses the numbers.
Fix: dense_sequence joins the bucket offsets from the left. Spark then drops the join and the second reading when the number is not selected. Numbers, and the rows left out for a NULL, are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1116 -> 978 s, shuffle 1.26 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.15 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4033 -> 3607 s, shuffle 7.58 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 34.51 -> 18.90 GB, longest task 60 -> 55 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 1123 -> 975 s, shuffle 1.26 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.15 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -34,13 +34,16 @@ def dense_sequence(
 
     Numbering restarts for each value of ``partition_cols``. The last order
     column must be numeric (a line number or row index); rows equal in all
-    order columns get distinct, arbitrary-but-adjacent numbers.
+    order columns get distinct, arbitrary-but-adjacent numbers. Rows with a NULL
+    in these columns are left out, and their numbers stay unused.
     """
     b, keys = _bucketed(df, list(partition_cols) + list(order_cols), bucket_rows)
     counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*partition_cols).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = b.join(offsets, keys, "inner")
+    placed = b.filter(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+    # Each of these rows finds its bucket, so a left join changes no result, but lets Spark skip it where ``seq_col`` is not used.
+    joined = placed.join(offsets, keys, "left")
     within = Window.partitionBy(*keys).orderBy(order_cols[-1])
     return joined.withColumn(seq_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint")).drop(
         "_bucket", "_offset"

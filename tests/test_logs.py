@@ -51,6 +51,16 @@ def test_dense_sequence_matches_brute_force(spark):
     assert sorted(got, key=lambda t: t[2]) == [(f, l, i + 1) for i, (f, l) in enumerate(expected)]
 
 
+def test_dense_sequence_leaves_out_rows_without_a_place(spark):
+    rows = [("a", 1), ("a", 1), (None, 2), ("a", None), (None, None), ("", 3)]
+    df = spark.createDataFrame(rows, "file string, line bigint")
+    numbered = dense_sequence(df, ["file", "line"], "n", bucket_rows=2)
+    assert sorted(map(tuple, numbered.collect()), key=lambda r: r[2]) == [("", 3, 3), ("a", 1, 5), ("a", 1, 6)]
+    # The same rows stay where the numbers are not used.
+    assert Counter(r.file for r in numbered.select("file").collect()) == {"a": 2, "": 1}
+    assert dense_sequence(df.limit(0), ["file", "line"], "n").count() == 0
+
+
 def test_running_max_matches_brute_force(spark):
     df = spark.range(0, 3000).select(F.col("id").alias("pos"), ((F.col("id") * 7919) % 1009).alias("v")).repartition(5)
     got = {r["pos"]: r["m"] for r in running_max_before(df, ["pos"], "v", "m", bucket_rows=50).collect()}
@@ -72,6 +82,16 @@ def test_text_lines_are_numbered_per_file(spark, tmp_path):
         assert r["line"][1:] == str(r["line_no"])
 
 
+def test_text_lines_are_read_once_where_their_numbers_are_not_used(spark, tmp_path):
+    from encore.sources.text import scan_text_lines
+
+    (tmp_path / "a.log").write_text("x\n\nx\n")
+    lines = scan_text_lines(spark, str(tmp_path)).groupBy("log_file", "line").count()
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation ") == 1 and "Join" not in plan, plan
+    assert sorted((r["line"], r["count"]) for r in lines.collect()) == [("", 1), ("x", 2)]
+
+
 def test_backfill_accounts_for_every_line(spark, tmp_path):
     from encore.operators.logs import PLAY_MESSAGE_TYPE
     from encore.plans.logs import play_log_backfill

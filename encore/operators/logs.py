@@ -127,11 +127,15 @@ def log_day(log_file: Column) -> Column:
     return F.regexp_extract(log_file, r"/(\d{8})/", 1)
 
 
-def line_counts(lines: DataFrame) -> DataFrame:
-    """Per day: log files, lines, and lines skipped as blank or of another message type."""
+def file_line_counts(lines: DataFrame) -> DataFrame:
+    """Per log file: lines, and lines skipped as blank or of another message type."""
     is_play = F.coalesce(F.try_element_at(log_fields(F.col("line")), F.lit(3)) == PLAY_MESSAGE_TYPE, F.lit(False))
-    of_file = lines.groupBy("log_file").agg(F.count(F.lit(1)).alias("lines"), F.count_if(~is_play).alias("skipped"))
-    return of_file.groupBy(log_day(F.col("log_file")).alias("day")).agg(
+    return lines.groupBy("log_file").agg(F.count(F.lit(1)).alias("lines"), F.count_if(~is_play).alias("skipped"))
+
+
+def line_counts(files: DataFrame) -> DataFrame:
+    """Per day: log files, and their lines and skipped lines as counted by ``file_line_counts``."""
+    return files.groupBy(log_day(F.col("log_file")).alias("day")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"), F.sum("skipped").alias("skipped")
     )
 

@@ -48,9 +48,9 @@ def replace_days(rows: DataFrame, path: str, days: list[str]) -> DataFrame:
     return read_back(rows, path)
 
 
-def days_of(lines: DataFrame) -> list[str]:
-    """The days with a log file, one per calendar day."""
-    return [r["day"] for r in lines.select(logs.log_day(F.col("log_file")).alias("day")).distinct().collect() if r["day"]]
+def days_of(files: DataFrame) -> list[str]:
+    """The days with a log file, one per calendar day; ``files`` may hold a file in several rows."""
+    return [r["day"] for r in files.select(logs.log_day(F.col("log_file")).alias("day")).distinct().collect() if r["day"]]
 
 
 def write_rejects(parsed: DataFrame, out_root: str, days: list[str]) -> DataFrame:
@@ -84,9 +84,8 @@ def play_log_ingest(lines: DataFrame, day: str, out_root: str, topic: Topic) ->
     return events
 
 
-def load_all_days(lines: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
-    """Every day's logs into the play index and the rejects; returns the index and the parsed play lines."""
-    days = days_of(lines)
+def load_all_days(lines: DataFrame, days: list[str], out_root: str) -> tuple[DataFrame, DataFrame]:
+    """The logs of all ``days`` into the play index and the rejects; returns the index and the parsed play lines."""
     parsed = parse_lines(lines, out_root, "all_days")
     write_rejects(parsed, out_root, days)
     return append_play_index(logs.play_events_all_days(parsed), sub(out_root, "play_index"), days), parsed
@@ -100,8 +99,10 @@ def play_log_backfill(spark: SparkSession, log_folder: str, out_root: str) -> Da
     changes nothing.
     """
     lines = scan_text_lines(spark, log_folder)
-    _, parsed = load_all_days(lines, out_root)
-    read = logs.line_counts(lines)
+    # Counted once: the days to load are those of the counted files.
+    files = overwrite_table(logs.file_line_counts(lines), sub(out_root, "log_file_counts"))
+    _, parsed = load_all_days(lines, days_of(files), out_root)
+    read = logs.line_counts(files)
     played = parsed.groupBy(logs.log_day(F.col("log_file")).alias("day")).agg(
         F.count_if(F.col("status") == "ok").alias("accepted"), F.count_if(F.col("status") == "rejected").alias("rejected")
     )
@@ -111,7 +112,7 @@ def play_log_backfill(spark: SparkSession, log_folder: str, out_root: str) -> Da
 
 def logs_to_charts(lines: DataFrame, docs: DataFrame, report_date, out_root: str) -> DataFrame:
     """Every day's logs to the play index, then features and the 7-day song chart for D."""
-    plays = load_all_days(lines, out_root)[0].select(*PLAY_FIELDS)
+    plays = load_all_days(lines, days_of(lines), out_root)[0].select(*PLAY_FIELDS)
     dim = write_song_dimension(docs, out_root)
     feats = write_song_features(dim, plays, report_date, out_root)
     return write_chart(ch.song_chart_7d(feats, report_date), "song_7", report_date, out_root, None)

@@ -125,3 +125,22 @@ def test_backfill_accounts_for_every_line(spark, tmp_path):
     write()
     play_log_backfill(spark, str(tmp_path / "logs/*"), str(tmp_path / "out"))
     assert stored("play_index") == {"20240430": 2}
+
+
+def test_backfill_takes_the_days_from_the_counted_files(spark, tmp_path, monkeypatch):
+    from encore.plans import logs as jobs
+
+    # Log files made up for this test: one empty, one with a blank line only, one outside a day's folder.
+    for name, text in {"20240429/a.log": "", "20240430/a.log": "\n", "other/a.log": "no play\n"}.items():
+        (tmp_path / "logs" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "logs" / name).write_text(text)
+    read, days_of = [], jobs.days_of
+
+    def noted(files):
+        read.extend(files.inputFiles())
+        return days_of(files)
+
+    monkeypatch.setattr(jobs, "days_of", noted)
+    counts = jobs.play_log_backfill(spark, str(tmp_path / "logs/*"), str(tmp_path / "out"))
+    assert list(map(tuple, counts.collect())) == [("20240430", 1, 1, 0, 0, 1)]
+    assert read and not [f for f in read if f.endswith(".log")]
